@@ -49,13 +49,14 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def records_projection(messages: DataFrame, clock: MicroBatchClock = DEFAULT_CLOCK) -> DataFrame:
-    """Keyed messages as records: identity, micro-batch, key and parsed value."""
+def records_projection(
+    messages: DataFrame, clock: MicroBatchClock = DEFAULT_CLOCK, batch_ids: bool = True
+) -> DataFrame:
+    """Keyed messages as records: identity, micro-batch (unless ``batch_ids`` is
+    false, which spares reading arrival times), key and parsed value."""
+    batch = [micro_batch_id(F.col("arrival_ts"), clock).alias("batch_id")] if batch_ids else []
     return messages.where(has_key(F.col("key"))).select(
-        *MESSAGE_ID,
-        micro_batch_id(F.col("arrival_ts"), clock).alias("batch_id"),
-        "key",
-        record_value(F.col("value")).alias("value"),
+        *MESSAGE_ID, *batch, "key", record_value(F.col("value")).alias("value")
     )
 
 
@@ -64,17 +65,19 @@ def to_records(
     topics: Iterable[str] = DATA_TOPICS,
     clock: MicroBatchClock = DEFAULT_CLOCK,
     arrived_from: datetime | None = None,
+    batch_ids: bool = True,
 ) -> DataFrame:
     """Records of the data topics, each message once.
 
-    Columns ``topic, partition, offset, batch_id, key, value``.  With
-    ``arrived_from`` only messages arriving at or after it are read, as a
-    stream started at that time would.
+    Columns ``topic, partition, offset, batch_id, key, value`` (no
+    ``batch_id`` when ``batch_ids`` is false).  With ``arrived_from`` only
+    messages arriving at or after it are read, as a stream started at that
+    time would.
     """
     m = subscribed(messages, topics)
     if arrived_from is not None:
         m = m.where(F.col("arrival_ts") >= F.lit(arrived_from))
-    return records_projection(m, clock).distinct()
+    return records_projection(m, clock, batch_ids).distinct()
 
 
 def sum_by_key(contributions: DataFrame, value: str = "value") -> DataFrame:

@@ -42,7 +42,7 @@ def tuple_text_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     The text goes to ``out_dir``, by default a fresh folder under the session's
     checkpoint folder.
     """
-    lines = export_lines(to_records(read_table(spark, data_dir, "topic_messages")))
+    lines = export_lines(to_records(read_table(spark, data_dir, "topic_messages"), batch_ids=False))
     write_text_archive(lines, out_dir or Workspace.fresh(spark, "text_export").output("lines"))
     return lines
 

@@ -19,7 +19,7 @@ INT32_MAX = (1 << 31) - 1
 def batch_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose all-history total leaves the 32-bit range, with the value a 32-bit sum shows."""
     lines = accepted_lines(read_table(spark, data_dir, "archive_lines"))
-    records = to_records(read_table(spark, data_dir, "topic_messages")).select("key", "value")
+    records = to_records(read_table(spark, data_dir, "topic_messages"), batch_ids=False).select("key", "value")
     totals = sum_by_key(lines.unionByName(records))
     return totals.where((F.col("total") < INT32_MIN) | (F.col("total") > INT32_MAX)).select(
         "key", "total", wrap_int32(F.col("total")).alias("wrapped_total")

@@ -21,7 +21,7 @@ def parse_value_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total per key over all records of the data topics, as one batch job."""
-    return sum_by_key(to_records(read_table(spark, data_dir, "topic_messages")))
+    return sum_by_key(to_records(read_table(spark, data_dir, "topic_messages"), batch_ids=False))
 
 
 def signal_epoch_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,13 @@ from tallyweave.sources.tables import read_table
 RESET_CYCLE = 100
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_records(read_table(spark, data_dir, "topic_messages"))
+def _records(spark: SparkSession, data_dir: str, batch_ids: bool = True) -> DataFrame:
+    return to_records(read_table(spark, data_dir, "topic_messages"), batch_ids=batch_ids)
 
 
 def speed_view_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record fed to both real-time views, with no resets: identical totals per view."""
-    return sum_views(_records(spark, data_dir), [(v.name, F.lit(True)) for v in REAL_TIME_VIEWS])
+    return sum_views(_records(spark, data_dir, batch_ids=False), [(v.name, F.lit(True)) for v in REAL_TIME_VIEWS])
 
 
 def speed_view_reset(spark: SparkSession, data_dir: str, reset_cycle: int = RESET_CYCLE) -> DataFrame:
@@ -55,7 +55,7 @@ def _namespace_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = accepted_lines(read_table(spark, data_dir, "archive_lines"), [MASTER_ZONE]).select(
         "key", "value", F.lit(True).alias("from_archive")
     )
-    records = _records(spark, data_dir).select("key", "value", F.lit(False).alias("from_archive"))
+    records = _records(spark, data_dir, batch_ids=False).select("key", "value", F.lit(False).alias("from_archive"))
     return lines.unionByName(records)
 
 
