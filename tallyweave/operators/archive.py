@@ -59,6 +59,10 @@ def key_loss(keys: DataFrame) -> DataFrame:
     line break, so the line falls apart.  ``rejected``: the line no longer has
     exactly two fields.  ``changed``: it reloads under another key.  Keys that
     survive get no row.
+
+    Only a key holding a parenthesis, a comma or a line break can fail, so a
+    cheap character test selects the candidates first (it may run before the
+    keys are de-duplicated) and the full reload runs on those alone.
     """
     key = F.col("key")
     fields = archive_fields(tuple_line(key, F.lit(1)))
@@ -69,8 +73,10 @@ def key_loss(keys: DataFrame) -> DataFrame:
         .when(reloaded.isNull(), F.lit("rejected"))
         .when(reloaded != key, F.lit("changed"))
     )
+    at_risk = F.length(F.translate(key, "(),\n\r", "")) < F.length(key)
     return (
-        keys.select("key", outcome.alias("outcome"), reloaded.alias("reloaded"))
+        keys.where(at_risk)
+        .select("key", outcome.alias("outcome"), reloaded.alias("reloaded"))
         .where(F.col("outcome").isNotNull())
         .select("key", "outcome", F.when(F.col("outcome") == "changed", F.col("reloaded")).alias("roundtrip_key"))
     )
