@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.parsing import archive_fields, archive_key, archive_value, tuple_line
@@ -87,63 +87,68 @@ def duplicate_directories(archive: DataFrame) -> DataFrame:
 
     A directory's content is the multiset of (file_name, line_no, line).  Each
     directory first gets an order-independent fingerprint (row count and sums
-    of two independent row hashes), computed with one aggregation.  Within a
-    fingerprint group the directory with the smallest numeric name leads; every
-    other member is then checked row by row against its leader only, so the
-    answer is exact and no group is expanded into all its pairs.
+    of two independent row hashes) from one aggregation.  Within a fingerprint
+    group the directory with the smallest numeric name leads, and every other
+    member is checked row by row against its leader only, so the answer is
+    exact and no group is expanded into all its pairs.
+
+    The candidate table has one row per directory (directories are written per
+    micro-batch, so it grows with time); it is checkpointed to the shared
+    checkpoint folder so the archive is scanned once for fingerprints and once
+    for the row check, which reads leaders and members in the same pass.
     """
     row_hash = F.xxhash64("file_name", "line_no", "line")
     alt_hash = F.hash("line", "file_name", "line_no").cast("bigint")
     mask = F.lit(0xFFFFFFFF)
-    dirs = archive.groupBy("zone", "dir_name").agg(
-        F.count(F.lit(1)).alias("line_rows"),
-        F.sum(row_hash.bitwiseAND(mask)).alias("h_lo"),
-        F.sum(F.shiftrightunsigned(row_hash, 32)).alias("h_hi"),
-        F.sum(alt_hash.bitwiseAND(mask)).alias("h_alt"),
-    ).withColumn("dir_order", F.col("dir_name").try_cast("decimal(38,0)")).where(F.col("dir_order").isNotNull())
     signature = ["line_rows", "h_lo", "h_hi", "h_alt"]
-
-    leaders = dirs.groupBy(*signature).agg(
-        F.min(F.struct("dir_order", "dir_name", "zone")).alias("lead"),
-        F.count(F.lit(1)).alias("members"),
-    ).where(F.col("members") > 1)
+    dirs = (
+        archive.groupBy("zone", "dir_name")
+        .agg(
+            F.count(F.lit(1)).alias("line_rows"),
+            F.sum(row_hash.bitwiseAND(mask)).alias("h_lo"),
+            F.sum(F.shiftrightunsigned(row_hash, 32)).alias("h_hi"),
+            F.sum(alt_hash.bitwiseAND(mask)).alias("h_alt"),
+        )
+        .withColumn("dir_order", F.col("dir_name").try_cast("bigint"))
+        .where(F.col("dir_order").isNotNull())
+    )
+    in_group = Window.partitionBy(*signature).orderBy("dir_order", "dir_name", "zone")
     candidates = (
-        dirs.join(leaders, signature)
-        .where(F.col("dir_order") > F.col("lead.dir_order"))
-        .select(
+        dirs.select(
             "zone",
             "dir_name",
             "line_rows",
-            F.col("lead.zone").alias("lead_zone"),
-            F.col("lead.dir_name").alias("lead_dir"),
+            "dir_order",
+            F.first("dir_order").over(in_group).alias("lead_order"),
+            F.first("zone").over(in_group).alias("lead_zone"),
+            F.first("dir_name").over(in_group).alias("lead_dir"),
         )
+        .where(F.col("dir_order") > F.col("lead_order"))
+        .drop("dir_order", "lead_order")
+        .checkpoint()
     )
     n_candidates = candidates.count()
-    if n_candidates == 0:
-        return candidates.select("zone", "dir_name", F.col("lead_dir").alias("copy_of"), "line_rows")
-    candidates = broadcast_if_small(candidates, n_candidates)
 
-    content = ["file_name", "line_no", "line"]
-    member_rows = (
-        archive.join(candidates, ["zone", "dir_name"])
-        .groupBy("zone", "dir_name", "lead_zone", "lead_dir", *content)
-        .agg(F.count(F.lit(1)).alias("n_member"))
+    roles = candidates.select("zone", "dir_name", "lead_zone", "lead_dir").unionByName(
+        candidates.select(
+            F.col("lead_zone").alias("zone"), F.col("lead_dir").alias("dir_name"), "lead_zone", "lead_dir"
+        ).distinct()
     )
-    leads = candidates.select("lead_zone", "lead_dir").distinct()
-    lead_rows = (
-        archive.join(
-            broadcast_if_small(leads, n_candidates),
-            (archive["zone"] == leads["lead_zone"]) & (archive["dir_name"] == leads["lead_dir"]),
-        )
-        .groupBy("lead_zone", "lead_dir", *content)
-        .agg(F.count(F.lit(1)).alias("n_lead"))
+    content = ["file_name", "line_no", "line"]
+    counted = (
+        archive.join(broadcast_if_small(roles, 2 * n_candidates), ["zone", "dir_name"])
+        .groupBy("lead_zone", "lead_dir", "zone", "dir_name", *content)
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    is_lead = (F.col("zone") == F.col("lead_zone")) & (F.col("dir_name") == F.col("lead_dir"))
+    lead_rows = counted.where(is_lead).select("lead_zone", "lead_dir", *content, F.col("n").alias("n_lead"))
     confirmed = (
-        member_rows.join(lead_rows, ["lead_zone", "lead_dir", *content], "left")
-        .groupBy("zone", "dir_name", "lead_dir")
-        .agg(F.bool_and(F.coalesce(F.col("n_lead") == F.col("n_member"), F.lit(False))).alias("same"))
+        counted.where(~is_lead)
+        .join(lead_rows, ["lead_zone", "lead_dir", *content], "left")
+        .groupBy("zone", "dir_name")
+        .agg(F.bool_and(F.coalesce(F.col("n_lead") == F.col("n"), F.lit(False))).alias("same"))
         .where("same")
     )
-    return confirmed.join(candidates.select("zone", "dir_name", "line_rows"), ["zone", "dir_name"]).select(
+    return confirmed.join(candidates, ["zone", "dir_name"]).select(
         "zone", "dir_name", F.col("lead_dir").alias("copy_of"), "line_rows"
     )

@@ -1,13 +1,19 @@
 """Physical plans: filters and column pruning reach the scan, no Python runs per row,
 and the views of one report share one shuffle."""
 
+import contextlib
+import io
+
+from tallyweave.plans.archive import archive_duplicate_dirs
 from tallyweave.plans.messages import batch_sum_by_key
 from tallyweave.plans.views import speed_view_rotation, view_prefix_scan
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_sum_plan_pushes_filters_and_prunes_columns(spark, data_root):
@@ -29,3 +35,9 @@ def test_rotation_views_share_one_shuffle_on_key(spark, data_root):
 def test_prefix_scan_reaches_the_file(spark, data_root):
     plan = plan_text(view_prefix_scan(spark, f"{data_root}/sf0.001"))
     assert "StringStartsWith(redis_key,RTView1::)" in plan
+
+
+def test_duplicate_directories_use_hash_aggregates_only(spark, data_root):
+    plan = plan_text(archive_duplicate_dirs(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
