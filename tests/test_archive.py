@@ -7,6 +7,8 @@ from tallyweave.operators.archive import duplicate_directories, export_lines, ke
 from tallyweave.operators.records import to_records
 from tests.builders import archive, messages
 
+# Messages and archive lines in these tests are made up for the test, some malformed on purpose.
+
 
 def test_round_trip_for_plain_keys(spark, scratch):
     rows = [("word_tally", 0, i, 0, k, v) for i, (k, v) in enumerate(

@@ -11,6 +11,8 @@ from tallyweave.sources.workspace import Workspace
 from tallyweave.streaming.ingest import IngestStream, read_deltas
 from tests.builders import archive, messages, signals
 
+# Messages and archive lines in these tests are made up for the test, some malformed on purpose.
+
 
 def land(spark, workspace, rows):
     """Write records as one landed micro-batch, as the ingest stream does."""

@@ -8,6 +8,7 @@ from tallyweave.operators.archive import parse_lines
 from tallyweave.operators.launches import launch_settings
 from tallyweave.operators.records import keyed_messages
 
+# Values, keys and lines below are made up for the test; many are malformed on purpose.
 VALUES = [
     ("10", 10), ("0", 0), ("-4", -4), ("+7", 7), ("007", 7),
     ("2147483647", 2147483647), ("-2147483648", -2147483648), ("2147483648", 1),

@@ -10,6 +10,7 @@ from tallyweave.sources.workspace import Workspace
 from tallyweave.streaming.ingest import IngestStream, read_deltas, read_landing
 from tests.builders import messages
 
+# Messages in these tests are made up for the test, some malformed on purpose.
 ROWS = [
     ("word_tally", 0, 1, 0, "a", "10"), ("word_tally", 0, 2, 0, "b", "20"), ("page_hits", 1, 1, 1, "a", "5"),
     ("sensor_ticks", 0, 1, 2, "s", "x"), ("word_tally", 0, 3, 3, "", "4"), ("Word_Tally", 0, 1, 3, "a", "100"),
