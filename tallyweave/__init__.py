@@ -11,5 +11,3 @@ sent for it, in two layers:
 A serving merge adds the increments after the batch view's cut to the batch
 view, so every record counts exactly once.
 """
-
-__all__ = ["model"]
