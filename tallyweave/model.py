@@ -62,5 +62,11 @@ class MicroBatchClock:
     def interval_micros(self) -> int:
         return self.interval_seconds * 1_000_000
 
+    def batch_of(self, ts: datetime) -> int:
+        """Micro-batch of an instant (a naive value is taken as local time, as Spark returns it)."""
+        instant = ts.astimezone(timezone.utc)
+        micros = int(instant.timestamp()) * 1_000_000 + instant.microsecond
+        return (micros - self.origin_micros) // self.interval_micros
+
 
 DEFAULT_CLOCK = MicroBatchClock()

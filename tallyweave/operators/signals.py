@@ -57,6 +57,11 @@ def cycle_bounds(cycles: DataFrame) -> CycleBounds:
     return CycleBounds(int(row["n"]), row["lo"], row["hi"])
 
 
+def cycles_before(cycles: DataFrame, batch_id: int) -> int:
+    """Number of cycles whose cut lies strictly before micro-batch ``batch_id``."""
+    return cycles.where(F.col("cut_batch_id") < F.lit(batch_id)).count()
+
+
 def cuts_of(cycles: DataFrame, numbers: list[int]) -> dict[int, int]:
     """Cut micro-batch of each requested cycle number."""
     wanted = sorted({n for n in numbers if n >= 1})
