@@ -1,13 +1,17 @@
-"""Reports over the message log: cleaning, parsing, keyed sums and epochs."""
+"""Reports over the message log: cleaning, parsing, keyed sums, epochs and arrival lateness."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyweave.operators.records import keyed_messages, parsed_messages, sum_by_key, to_records
+from tallyweave.operators.records import MESSAGE_ID, keyed_messages, parsed_messages, sum_by_key, to_records
 from tallyweave.operators.signals import signal_cycles, tag_epochs
 from tallyweave.sources.tables import read_table
 
+SECOND_MICROS = 1_000_000
+HOUR_MICROS = 3600 * SECOND_MICROS
+
 
 def filter_nonempty_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message of any topic whose key is non-empty, key and value as sent."""
@@ -29,3 +33,26 @@ def signal_epoch_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     records = to_records(read_table(spark, data_dir, "topic_messages")).select("topic", "partition", "offset", "batch_id")
     cycles = signal_cycles(read_table(spark, data_dir, "batch_signals"))
     return tag_epochs(records, cycles).select("topic", "partition", "offset", "batch_id", "epoch")
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far message arrival trails the producer's own time, per topic and arrival hour.
+
+    Nothing in the tallies uses producer times, but their spread shows how
+    late and how bunched deliveries are, which is what the ingest stream's
+    de-duplication watermark must cover.  Each message counts once; hours are
+    whole UTC hours of arrival.
+    """
+    messages = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ID, "arrival_ts", "event_ts").distinct()
+    arrival = F.unix_micros("arrival_ts")
+    lateness = arrival - F.unix_micros("event_ts")
+    hour = F.timestamp_micros(arrival - F.pmod(arrival, F.lit(HOUR_MICROS)))
+    return messages.groupBy("topic", hour.alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("event_ts").isNull()).alias("without_event_ts"),
+        F.count_if(lateness < 0).alias("ahead_of_arrival"),
+        F.count_if(lateness > 60 * SECOND_MICROS).alias("late_over_1m"),
+        F.count_if(lateness > 600 * SECOND_MICROS).alias("late_over_10m"),
+        F.count_if(lateness > 3600 * SECOND_MICROS).alias("late_over_1h"),
+        (F.max(lateness) / F.lit(float(SECOND_MICROS))).alias("max_lateness_seconds"),
+    )

@@ -12,7 +12,13 @@ from tallyweave.plans.audits import batch_overflow_audit, layer_consistency_chec
 from tallyweave.plans.batch_layer import batch_layer_cycle, batch_view_publish, landing_promote
 from tallyweave.plans.cycles import cycle_log_from_signals, cycle_promotion_stats, view_state_timeline
 from tallyweave.plans.launches import app_entry_args
-from tallyweave.plans.messages import batch_sum_by_key, filter_nonempty_key, parse_value_default, signal_epoch_tag
+from tallyweave.plans.messages import (
+    batch_sum_by_key,
+    filter_nonempty_key,
+    late_arrival_profile,
+    parse_value_default,
+    signal_epoch_tag,
+)
 from tallyweave.plans.views import (
     speed_view_fanout,
     speed_view_reset,
@@ -34,6 +40,6 @@ REPORTS = {
         layer_consistency_check, view_key_namespace, view_prefix_scan, view_lookup, archive_duplicate_dirs,
         text_archive_key_loss, store_export, kv_stream_source, filter_nonempty_key, parse_value_default,
         speed_running_sum, speed_view_fanout, speed_view_reset, signal_epoch_tag, speed_view_rotation,
-        view_state_timeline, landing_append, micro_batch_deltas, cycle_promotion_stats,
+        view_state_timeline, landing_append, micro_batch_deltas, cycle_promotion_stats, late_arrival_profile,
     ]
 }
