@@ -22,6 +22,9 @@ from tallyweave.sources.tables import ARCHIVE_LINES, read_parquet_or_empty, read
 from tallyweave.sources.workspace import Workspace
 
 
+EXPORT_MANIFEST = "topic string, partition int, offset bigint, line string"
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, table_path(data_dir, "archive_lines"), ARCHIVE_LINES)
 
@@ -39,12 +42,17 @@ def tuple_text_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuple_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every record as a '(key,value)' text line and return the lines with their message.
 
-    The text goes to ``out_dir``, by default a fresh folder under the session's
-    checkpoint folder.
+    The lines are computed once and kept as a Parquet manifest with their
+    message identity (``out_dir/manifest``); the text part files
+    (``out_dir/text``) are written from it, and the manifest is returned.
+    ``out_dir`` defaults to a fresh folder under the session's checkpoint folder.
     """
+    out_dir = out_dir or Workspace.fresh(spark, "text_export").output("lines")
     lines = export_lines(to_records(read_table(spark, data_dir, "topic_messages"), batch_ids=False))
-    write_text_archive(lines, out_dir or Workspace.fresh(spark, "text_export").output("lines"))
-    return lines
+    lines.write.mode("overwrite").parquet(f"{out_dir}/manifest")
+    manifest = spark.read.schema(EXPORT_MANIFEST).parquet(f"{out_dir}/manifest")
+    write_text_archive(manifest, f"{out_dir}/text")
+    return manifest
 
 
 def archive_sum_by_key(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:

@@ -21,18 +21,18 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_file_stream(spark, data_dir, "topic_messages.parquet")
 
 
-def kv_stream_source(
-    spark: SparkSession, data_dir: str, topics: str = SOURCE_SUBSCRIPTION, dedup_delay: str = "10 minutes"
+def mirror_messages(
+    messages: DataFrame, topics: list[str], workspace: Workspace, dedup_delay: str = "10 minutes"
 ) -> DataFrame:
-    """Stream the subscribed topics into a Parquet sink, each message once, with its micro-batch.
+    """Copy the subscribed topics' messages, each once and with its micro-batch, into a Parquet
+    sink; runs over what is available now and resumes from its checkpoint on the next call.
 
     The file sink and its checkpoint commit each micro-batch once, so a
     restart neither skips nor repeats messages.
     """
-    workspace = Workspace.fresh(spark, "kv_stream_source")
-    stream = subscribed(_log(spark, data_dir), parse_subscription(topics))
-    messages = stream.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    out = messages.select(*MESSAGE_ID, "key", "value", micro_batch_id(F.col("arrival_ts")).alias("batch_id"))
+    stream = subscribed(messages, topics)
+    distinct = stream.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    out = distinct.select(*MESSAGE_ID, "key", "value", micro_batch_id(F.col("arrival_ts")).alias("batch_id"))
     sink = workspace.output("messages")
     query = (
         out.writeStream.format("parquet")
@@ -41,7 +41,13 @@ def kv_stream_source(
         .start(sink)
     )
     query.awaitTermination()
-    return spark.read.schema(SOURCE_SCHEMA).parquet(sink)
+    return messages.sparkSession.read.schema(SOURCE_SCHEMA).parquet(sink)
+
+
+def kv_stream_source(spark: SparkSession, data_dir: str, topics: str = SOURCE_SUBSCRIPTION) -> DataFrame:
+    """Stream the subscribed topics of the message log into a Parquet sink and return it."""
+    workspace = Workspace.fresh(spark, "kv_stream_source")
+    return mirror_messages(_log(spark, data_dir), parse_subscription(topics), workspace)
 
 
 def _ingested(spark: SparkSession, data_dir: str, name: str) -> Workspace:

@@ -8,6 +8,7 @@ from tallyweave.operators.records import sum_by_key, to_records
 from tallyweave.sources.streams import message_file_stream, parse_subscription
 from tallyweave.sources.workspace import Workspace
 from tallyweave.streaming.ingest import IngestStream, read_deltas, read_landing
+from tallyweave.streaming.jobs import mirror_messages
 from tests.builders import messages
 
 # Messages in these tests are made up for the test, some malformed on purpose.
@@ -62,3 +63,27 @@ def test_empty_micro_batch_lands_nothing(spark, scratch):
     IngestStream(ws).run_available(message_file_stream(spark, source))
     assert not os.path.exists(f"{scratch}/landing")
     assert read_landing(spark, ws).count() == 0
+
+
+def test_copies_across_restarts_count_once(spark, scratch):
+    ws = Workspace(f"{scratch}/ws")
+    source = f"{scratch}/log"
+    ingest = IngestStream(ws)
+    first = [("word_tally", 0, 1, 0, "a", "10"), ("word_tally", 0, 2, 1, "b", "1")]
+    # The second file repeats message (word_tally, 0, 1) after a restart.
+    second = [("word_tally", 0, 1, 0, "a", "10"), ("word_tally", 0, 3, 2, "a", "1")]
+    for part in (first, second):
+        stage(spark, part, source)
+        ingest.run_available(message_file_stream(spark, source))
+    assert totals(read_deltas(spark, ws).groupBy("key").agg(F.sum("total").alias("total"))) == {"a": 11, "b": 1}
+    assert read_landing(spark, ws).count() == 3
+
+
+def test_source_sink_neither_skips_nor_repeats(spark, scratch):
+    ws = Workspace(f"{scratch}/ws")
+    source = f"{scratch}/log"
+    for part in (ROWS[:4], ROWS[4:]):
+        stage(spark, part, source)
+        out = mirror_messages(message_file_stream(spark, source), ["word_tally", "page_hits"], ws)
+    ids = [(r["topic"], r["partition"], r["offset"]) for r in out.collect()]
+    assert sorted(ids) == sorted({(t, p, o) for t, p, o, _, _, _ in ROWS if t in ("word_tally", "page_hits")})
