@@ -8,5 +8,5 @@ SELECT launch_id, valid,
        CASE WHEN valid THEN list_sort(list_distinct(list_filter(string_split(args[2], ','), lambda t: t <> ''))) END AS topics,
        CASE WHEN valid THEN args[3] END AS store_host,
        CASE WHEN valid THEN args[4] END AS archive_root,
-       started_ts, stopped_ts
+       started_ts AT TIME ZONE 'UTC' AS started_ts, stopped_ts AT TIME ZONE 'UTC' AS stopped_ts
 FROM checked

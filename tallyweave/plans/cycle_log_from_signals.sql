@@ -6,5 +6,5 @@ WITH per_batch AS (
     GROUP BY 1
 )
 SELECT CAST(row_number() OVER (ORDER BY cut_batch_id) AS BIGINT) AS cycle, cut_batch_id,
-       CAST(signal_rows AS BIGINT) AS signal_rows, first_signal_ts
+       CAST(signal_rows AS BIGINT) AS signal_rows, first_signal_ts AT TIME ZONE 'UTC' AS first_signal_ts
 FROM per_batch

@@ -7,7 +7,7 @@ WITH messages AS (
     FROM messages
 )
 SELECT topic,
-       to_timestamp((arrival - arrival % 3600000000) / 1000000) AS arrival_hour,
+       to_timestamp((arrival - arrival % 3600000000) / 1000000) AT TIME ZONE 'UTC' AS arrival_hour,
        count(*) AS messages,
        count(*) FILTER (WHERE event_ts IS NULL) AS without_event_ts,
        count(*) FILTER (WHERE lateness < 0) AS ahead_of_arrival,
@@ -16,4 +16,4 @@ SELECT topic,
        count(*) FILTER (WHERE lateness > 3600000000) AS late_over_1h,
        max(lateness) / 1000000.0 AS max_lateness_seconds
 FROM timed
-GROUP BY topic, arrival_hour
+GROUP BY topic, 2
