@@ -14,12 +14,14 @@ from tallyweave.operators.store import (
     import_store_dump,
     lookup,
     namespaced,
+    quarantined_entries,
     requested_keys,
     restrict_to_keys,
     view_entries,
 )
 from tallyweave.operators.views import rotation_windows, sum_views, with_active_flags
 from tallyweave.sources.tables import read_table
+from tallyweave.sources.workspace import Workspace
 
 # The 100th signal micro-batch is the reset point of the reset report.
 RESET_CYCLE = 100
@@ -87,6 +89,15 @@ def view_prefix_scan(spark: SparkSession, data_dir: str, view: str = "RTView1")
     return view_entries(read_table(spark, data_dir, "store_dump"), view)
 
 
-def store_dump_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View rows and active markers from a dump of the old store; foreign entries dropped."""
-    return import_store_dump(read_table(spark, data_dir, "store_dump"))
+def store_dump_import(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """View rows and active markers from a dump of the old store.
+
+    Entries that are not view totals (foreign prefixes, non-integer values) are
+    written with their reason to ``quarantine_dir`` (by default a fresh folder
+    under the checkpoint folder); foreign entries get no view row.
+    """
+    dump = read_table(spark, data_dir, "store_dump")
+    quarantined_entries(dump).write.mode("overwrite").parquet(
+        quarantine_dir or Workspace.fresh(spark, "store_import").path("quarantine")
+    )
+    return import_store_dump(dump)

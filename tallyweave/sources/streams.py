@@ -1,13 +1,16 @@
 """Streaming sources of messages, all with one declared schema.
 
 ``message_file_stream`` reads a folder of Parquet files of messages as they
-appear; ``kafka_message_stream`` reads the same columns from a Kafka cluster.
+appear, ``message_table_stream`` reads a stored message table (a folder of
+part files or a single local file), and ``kafka_message_stream`` reads the
+same columns from a Kafka cluster.
 Both give ``topic, partition, offset, arrival_ts, event_ts, key, value`` with
 string key and value.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,21 +32,37 @@ def parse_subscription(topics: str) -> list[str]:
 def message_file_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Messages from Parquet files in ``folder``, each file read once.
 
-    ``file_glob`` selects the files (for example one table's file among
+    ``file_glob`` selects files by name (for example one table's file among
     others).  The stream's checkpoint remembers which files were read, so a
     restart reads only files that are new.
     """
-    reader = spark.readStream.schema(TOPIC_MESSAGES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TOPIC_MESSAGES)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def message_table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages of the table stored at ``table``, as a stream.
+
+    A table is normally a folder of Parquet part files, streamed as it is; a
+    table kept as one Parquet file on the local file system is streamed from
+    its folder, restricted to that file's name.
+    """
+    local = table[len("file:"):] if table.startswith("file:") else table
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return message_file_stream(spark, folder, name, max_files_per_trigger)
+    return message_file_stream(spark, table, None, max_files_per_trigger)
+
+
 def kafka_message_stream(
     spark: SparkSession,
     brokers: str,

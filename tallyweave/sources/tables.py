@@ -84,6 +84,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but an empty table when the input is missing."""
+    return read_parquet_or_empty(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a parquet folder, or an empty table of ``schema`` when the folder is missing."""
     try:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.parsing import micro_batch_id
 from tallyweave.operators.records import MESSAGE_ID, subscribed
-from tallyweave.sources.streams import message_file_stream, parse_subscription
+from tallyweave.sources.streams import message_table_stream, parse_subscription
+from tallyweave.sources.tables import table_path
 from tallyweave.sources.workspace import Workspace
 from tallyweave.streaming.ingest import RECORD_COLUMNS, IngestStream, read_deltas, read_landing
 
@@ -18,7 +19,7 @@ SOURCE_SCHEMA = "topic string, partition int, offset bigint, key string, value s
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_file_stream(spark, data_dir, "topic_messages.parquet")
+    return message_table_stream(spark, table_path(data_dir, "topic_messages"))
 
 
 def mirror_messages(

@@ -107,3 +107,18 @@ def test_merge_does_not_depend_on_the_cut(spark, scratch):
     for cut in range(-1, 6):
         view = sum_by_key(recs.where(F.col("batch_id") <= cut))
         assert totals(merge_layers(view, cut, deltas)) == everything
+
+
+def test_folder_tables_and_missing_archive(spark, data_root, scratch):
+    """Tables stored as folders of part files, and no archive at all: the cycle still publishes."""
+    from tallyweave.plans.batch_layer import batch_layer_cycle
+    from tallyweave.sources.tables import read_table
+
+    source = f"{data_root}/sf0.001"
+    for name in ("topic_messages", "batch_signals"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    cycles = signal_cycles(read_table(spark, scratch, "batch_signals"))
+    last_cut = max(r["cut_batch_id"] for r in cycles.collect())
+    records = to_records(read_table(spark, scratch, "topic_messages"))
+    expected = totals(sum_by_key(records.where(F.col("batch_id") <= last_cut)))
+    assert totals(batch_layer_cycle(spark, scratch)) == expected

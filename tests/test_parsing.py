@@ -83,3 +83,18 @@ def test_launch_arguments(spark):
     got = {r["launch_id"]: (r["valid"], r["topics"]) for r in launch_settings(df).collect()}
     assert got == {1: (True, ["Y", "x", "y"]), 2: (False, None), 3: (False, None), 4: (False, None),
                    5: (False, None), 6: (True, [" x", "x"])}
+
+
+def test_store_quarantine_reasons(spark):
+    from tallyweave.operators.store import quarantined_entries
+
+    rows = [
+        ("BView::a", "5"), ("BView::b", "3.5"), ("RTView1::active", "1"), ("RTView2::c", None),
+        ("RTView10::a", "1"), ("bview::a", "1"), ("lock:batch", "1"), ("RTView1::d", "-99999999999"),
+    ]
+    dump = spark.createDataFrame([(k, v, None) for k, v in rows], "redis_key string, redis_value string, dumped_ts timestamp")
+    got = {r["redis_key"]: r["reason"] for r in quarantined_entries(dump).collect()}
+    assert got == {
+        "BView::b": "not an integer", "RTView2::c": "not an integer", "RTView10::a": "foreign prefix",
+        "bview::a": "foreign prefix", "lock:batch": "foreign prefix",
+    }
