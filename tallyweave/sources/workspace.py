@@ -5,7 +5,7 @@ file system::
 
     landing/spark_batch=N/   records landed by stream micro-batch N
     deltas/spark_batch=N/    per (micro-batch, key) increments of batch N
-    master/cycle=C/          records promoted into the master at cycle C
+    master/first_cycle=F/    records promoted by the run starting at cycle F, with their cycle
     batch_view/cycle=C/      batch view version C
     batch_log/               one row per published version (the commit point)
     rejects/                 archive lines that could not be parsed
