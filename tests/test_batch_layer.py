@@ -122,3 +122,12 @@ def test_folder_tables_and_missing_archive(spark, data_root, scratch):
     records = to_records(read_table(spark, scratch, "topic_messages"))
     expected = totals(sum_by_key(records.where(F.col("batch_id") <= last_cut)))
     assert totals(batch_layer_cycle(spark, scratch)) == expected
+
+
+def test_promotion_follows_promoted_cycles_only(spark, scratch):
+    ws = Workspace(scratch)
+    land(spark, ws, [("word_tally", 0, 1, 1, "a", "1"), ("word_tally", 0, 2, 4, "b", "2")])
+    layer = BatchLayer(spark, ws, spark.createDataFrame([], ARCHIVE_LINES), signal_cycles(signals(spark, [2, 5])))
+    layer.publish(1)  # a publication logged before any promotion
+    layer.promote(2)
+    assert sorted((r["offset"], r["cycle"]) for r in layer.master().collect()) == [(1, 1), (2, 2)]
