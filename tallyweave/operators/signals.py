@@ -71,30 +71,48 @@ def cuts_of(cycles: DataFrame, numbers: list[int]) -> dict[int, int]:
     return {int(r["cycle"]): int(r["cut_batch_id"]) for r in rows}
 
 
-def epoch_calendar(cycles: DataFrame) -> DataFrame:
-    """``batch_id, epoch`` for every micro-batch after the first cut up to the last.
+def epoch_calendar(cycles: DataFrame, after: int | None = None, upto: int | None = None) -> DataFrame:
+    """``batch_id, epoch`` for every micro-batch after the first cut up to the last,
+    optionally limited to ``after < batch_id <= upto``.
 
     Micro-batches in (cut_k, cut_k+1] have epoch k.  Those up to the first cut
     have epoch 0 and those after the last have the cycle count; callers add
-    these two open ends, so the calendar stays bounded by the signals' span.
+    these two open ends, so the calendar stays bounded by the signals' span,
+    or by the requested range.
     """
     following = Window.orderBy("cycle")
     spans = cycles.select(
         "cycle", "cut_batch_id", F.lead("cut_batch_id").over(following).alias("next_cut")
     ).where(F.col("next_cut").isNotNull())
-    return spans.select(
-        F.explode(F.sequence(F.col("cut_batch_id") + 1, F.col("next_cut"))).alias("batch_id"),
-        F.col("cycle").alias("epoch"),
-    )
-
-
-def tag_epochs(records: DataFrame, cycles: DataFrame, bounds: CycleBounds | None = None) -> DataFrame:
-    """Add ``epoch`` to rows with a ``batch_id`` by an equi-join on the calendar."""
+    start = F.col("cut_batch_id") + 1
+    stop = F.col("next_cut")
+    if after is not None:
+        spans = spans.where(F.col("next_cut") > F.lit(after))
+        start = F.greatest(start, F.lit(after + 1))
+    if upto is not None:
+        spans = spans.where(F.col("cut_batch_id") < F.lit(upto))
+        stop = F.least(stop, F.lit(upto))
+    return spans.select(F.explode(F.sequence(start, stop)).alias("batch_id"), F.col("cycle").alias("epoch"))
+
+
+def tag_epochs(
+    records: DataFrame,
+    cycles: DataFrame,
+    bounds: CycleBounds | None = None,
+    after: int | None = None,
+    upto: int | None = None,
+) -> DataFrame:
+    """Add ``epoch`` to rows with a ``batch_id`` by an equi-join on the calendar.
+
+    When the rows are known to lie in ``after < batch_id <= upto`` (for
+    example one promotion's range), only that part of the calendar is built.
+    """
     bounds = bounds or cycle_bounds(cycles)
     if bounds.count == 0:
         return records.withColumn("epoch", F.lit(0).cast("bigint"))
-    calendar_rows = bounds.last_cut - bounds.first_cut
-    calendar = broadcast_if_small(epoch_calendar(cycles), calendar_rows)
+    lo = bounds.first_cut if after is None else max(after, bounds.first_cut)
+    hi = bounds.last_cut if upto is None else min(upto, bounds.last_cut)
+    calendar = broadcast_if_small(epoch_calendar(cycles, after, upto), max(hi - lo, 0))
     b = F.col("batch_id")
     open_ends = F.when(b <= F.lit(bounds.first_cut), F.lit(0)).otherwise(F.lit(bounds.count))
     return (

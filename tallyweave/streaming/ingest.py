@@ -10,6 +10,8 @@ its own Spark batch id,
 
 Both writes overwrite their own folder, so a replayed micro-batch replaces its
 output instead of adding to it, and an empty micro-batch writes nothing.  The
+landing files of one micro-batch can be small; promotion compacts them, since
+its scan packs small files into full-size splits before writing the master.  The
 checkpoint records what was read, so a restart resumes where the last run
 stopped without clearing anything.
 """

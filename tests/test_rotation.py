@@ -60,3 +60,13 @@ def test_timeline_matches_rotation(spark):
         assert {v for v in ("RTView1", "RTView2") if active[(v, s)]} == views
     cleared = sorted((r["view"], r["s"]) for r in rows if r["cleared"])
     assert cleared == [("RTView1", 4), ("RTView1", 7), ("RTView2", 2), ("RTView2", 5)]
+
+
+def test_epochs_within_a_range_match_the_full_calendar(spark):
+    cycles = signal_cycles(signals(spark, [2, 3, 7, 8, 12]))
+    records = to_records(messages(spark, [("word_tally", 0, b, b, "k", "1") for b in range(15)]))
+    full = {r["batch_id"]: r["epoch"] for r in tag_epochs(records, cycles).collect()}
+    for after, upto in [(2, 8), (3, 7), (0, 14), (7, 12), (8, 8)]:
+        part = records.where((records.batch_id > after) & (records.batch_id <= upto))
+        ranged = {r["batch_id"]: r["epoch"] for r in tag_epochs(part, cycles, None, after, upto).collect()}
+        assert ranged == {b: e for b, e in full.items() if after < b <= upto}
