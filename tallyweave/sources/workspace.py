@@ -3,8 +3,8 @@
 All state lives in Parquet tables under one root on a shared, Hadoop-compatible
 file system::
 
-    landing/spark_batch=N/   records landed by stream micro-batch N
-    deltas/spark_batch=N/    per (micro-batch, key) increments of batch N
+    landing/spark_batch=N/through_batch=B/   records landed by micro-batch N
+    deltas/spark_batch=N/through_batch=B/    per (micro-batch, key) increments of N
     master/first_cycle=F/    records promoted by the run starting at cycle F, with their cycle
     batch_view/cycle=C/      batch view version C
     batch_log/               one row per published version (the commit point)

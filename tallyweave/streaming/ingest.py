@@ -6,7 +6,10 @@ only within a watermark on arrival time).  Each micro-batch then writes, under
 its own Spark batch id,
 
 * ``landing/spark_batch=N``: the records, for the batch layer to promote, and
-* ``deltas/spark_batch=N``: the sum per (micro-batch, key), for the speed layer.
+* ``deltas/spark_batch=N``: the sum per (micro-batch, key), for the speed layer,
+
+each under ``through_batch=B``, the newest micro-batch it holds, so readers
+that want rows after a cut skip older folders by partition filter.
 
 Both writes overwrite their own folder, so a replayed micro-batch replaces its
 output instead of adding to it, and an empty micro-batch writes nothing.  The
@@ -39,6 +42,7 @@ LANDING_SCHEMA = StructType([
     StructField("key", StringType()),
     StructField("value", IntegerType()),
     StructField("spark_batch", LongType()),
+    StructField("through_batch", LongType()),
 ])
 
 DELTA_SCHEMA = StructType([
@@ -46,6 +50,7 @@ DELTA_SCHEMA = StructType([
     StructField("key", StringType()),
     StructField("total", LongType()),
     StructField("spark_batch", LongType()),
+    StructField("through_batch", LongType()),
 ])
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "batch_id", "key", "value"]
@@ -82,12 +87,17 @@ class IngestStream:
         """Land the micro-batch's records and write its increments, replacing any earlier attempt."""
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if batch.isEmpty():
+            newest = batch.agg(F.max("batch_id")).first()[0]
+            if newest is None:
                 return
-            batch.write.mode("overwrite").parquet(f"{self.workspace.landing}/spark_batch={spark_batch}")
-            micro_batch_totals(batch).write.mode("overwrite").parquet(
-                f"{self.workspace.deltas}/spark_batch={spark_batch}"
-            )
+            through = F.lit(newest).cast("bigint").alias("through_batch")
+            for rows, root in (
+                (batch, self.workspace.landing),
+                (micro_batch_totals(batch), self.workspace.deltas),
+            ):
+                rows.select("*", through).write.mode("overwrite").partitionBy("through_batch").parquet(
+                    f"{root}/spark_batch={spark_batch}"
+                )
         finally:
             batch.unpersist()
 
@@ -111,11 +121,19 @@ class IngestStream:
             raise RuntimeError(f"ingest stream failed: {error}")
 
 
-def read_landing(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """Every landed record, with the Spark batch that landed it."""
-    return read_parquet_or_empty(spark, workspace.landing, LANDING_SCHEMA)
+def _after(rows: DataFrame, after_batch: int | None) -> DataFrame:
+    if after_batch is None:
+        return rows
+    return rows.where((F.col("through_batch") > F.lit(after_batch)) & (F.col("batch_id") > F.lit(after_batch)))
+
+
+def read_landing(spark: SparkSession, workspace: Workspace, after_batch: int | None = None) -> DataFrame:
+    """Landed records (those of micro-batches after ``after_batch`` when given), with the
+    Spark batch that landed them; older folders are pruned by partition."""
+    return _after(read_parquet_or_empty(spark, workspace.landing, LANDING_SCHEMA), after_batch)
 
 
-def read_deltas(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """Every increment row ``batch_id, key, total, spark_batch``."""
-    return read_parquet_or_empty(spark, workspace.deltas, DELTA_SCHEMA)
+def read_deltas(spark: SparkSession, workspace: Workspace, after_batch: int | None = None) -> DataFrame:
+    """Increment rows ``batch_id, key, total`` (of micro-batches after ``after_batch`` when
+    given); older folders are pruned by partition."""
+    return _after(read_parquet_or_empty(spark, workspace.deltas, DELTA_SCHEMA), after_batch)

@@ -41,3 +41,19 @@ def test_duplicate_directories_use_hash_aggregates_only(spark, data_root):
     plan = plan_text(archive_duplicate_dirs(spark, f"{data_root}/sf0.001"))
     assert "SortAggregate" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_reads_after_a_cut_prune_older_folders(spark, scratch):
+    from tallyweave.operators.records import to_records
+    from tallyweave.sources.workspace import Workspace
+    from tallyweave.streaming.ingest import IngestStream, read_deltas
+    from tests.builders import messages
+
+    ws = Workspace(scratch)
+    ingest = IngestStream(ws)
+    for spark_batch, batch in enumerate((1, 4, 9)):
+        ingest.write_micro_batch(to_records(messages(spark, [("word_tally", 0, batch, batch, "k", "1")])), spark_batch)
+    after = read_deltas(spark, ws, 4)
+    plan = plan_text(after)
+    assert "PartitionFilters: [isnotnull(through_batch" in plan and "(through_batch#" in plan
+    assert [r["batch_id"] for r in after.collect()] == [9]
