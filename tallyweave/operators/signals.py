@@ -7,8 +7,10 @@ number of cuts strictly below ``b``, so data sharing a micro-batch with a
 signal belongs to the old epoch.
 
 The cycle table has at most one row per micro-batch, so its size is bounded by
-elapsed time (17,280 rows per day at 5 s), not by data volume; the global
-orderings below therefore run on a small table.
+elapsed time (17,280 rows per day at 5 s), not by data volume.  Even so, no
+task orders the whole history: cycles are numbered inside day-sized blocks of
+micro-batch ids plus each block's offset, and neighbouring cycles are found by
+an equi-join on the cycle number.
 """
 
 from __future__ import annotations
@@ -23,6 +25,30 @@ from tallyweave.model import DEFAULT_CLOCK, MicroBatchClock
 from tallyweave.operators.sizing import broadcast_if_small
 
 
+# Micro-batch ids per numbering block: one day of 5-second micro-batches.
+NUMBERING_BLOCK = 17_280
+
+
+def number_in_order(df: DataFrame, column: str, name: str, block: int = NUMBERING_BLOCK) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in increasing order of the distinct values of ``column``.
+
+    Rows are numbered within blocks of ``block`` consecutive values, each
+    block's offset being the row count of the blocks before it; only the block
+    sizes (one row per block) are ordered globally.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(column) / F.lit(block)))
+    sizes = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_block").orderBy(column)
+    # One row per block of a day's micro-batches: small for any history length.
+    return (
+        blocked.join(F.broadcast(offsets), "_block")
+        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+        .drop("_block", "_offset")
+    )
+
+
 def signal_cycles(signals: DataFrame, clock: MicroBatchClock = DEFAULT_CLOCK) -> DataFrame:
     """One row per signal micro-batch: ``cycle, cut_batch_id, signal_rows, first_signal_ts``.
 
@@ -32,15 +58,17 @@ def signal_cycles(signals: DataFrame, clock: MicroBatchClock = DEFAULT_CLOCK) ->
         F.count(F.lit(1)).alias("signal_rows"),
         F.min("arrival_ts").alias("first_signal_ts"),
     )
-    order = Window.orderBy("cut_batch_id")
-    return per_batch.select(
-        F.row_number().over(order).cast("bigint").alias("cycle"),
-        "cut_batch_id",
-        "signal_rows",
-        "first_signal_ts",
+    return number_in_order(per_batch, "cut_batch_id", "cycle").select(
+        "cycle", "cut_batch_id", "signal_rows", "first_signal_ts"
     )
 
 
+def with_neighbour(cycles: DataFrame, step: int, column: str, alias: str, how: str = "inner") -> DataFrame:
+    """Join each cycle to ``column`` of cycle ``cycle + step``, as ``alias``."""
+    other = cycles.select((F.col("cycle") - F.lit(step)).alias("cycle"), F.col(column).alias(alias))
+    return cycles.join(other, "cycle", how)
+
+
 @dataclass(frozen=True)
 class CycleBounds:
     """Number of cycles and the first and last cut (None without cycles)."""
@@ -80,10 +108,7 @@ def epoch_calendar(cycles: DataFrame, after: int | None = None, upto: int | None
     these two open ends, so the calendar stays bounded by the signals' span,
     or by the requested range.
     """
-    following = Window.orderBy("cycle")
-    spans = cycles.select(
-        "cycle", "cut_batch_id", F.lead("cut_batch_id").over(following).alias("next_cut")
-    ).where(F.col("next_cut").isNotNull())
+    spans = with_neighbour(cycles.select("cycle", "cut_batch_id"), 1, "cut_batch_id", "next_cut")
     start = F.col("cut_batch_id") + 1
     stop = F.col("next_cut")
     if after is not None:

@@ -3,7 +3,7 @@ what each cycle promotes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators.records import to_records
@@ -29,8 +29,9 @@ def cycle_promotion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut, up to its own), the records, distinct keys and value sum it moves into
     the master, and the seconds between the previous cycle's first signal and
     its own.  Records are tagged with their cycle by the epoch calendar (an
-    equi-join), and per-cycle counts use map-side partial aggregation, so a
-    hot key or a burst in one cycle is combined before the shuffle.
+    equi-join), per-cycle counts use map-side partial aggregation, so a hot
+    key or a burst in one cycle is combined before the shuffle, and the
+    previous cycle is found by an equi-join on its number.
     """
     cycles = signal_cycles(read_table(spark, data_dir, "batch_signals")).cache()
     bounds = cycle_bounds(cycles)
@@ -41,14 +42,17 @@ def cycle_promotion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("key").alias("keys"),
         F.sum(F.col("value").cast("bigint")).alias("value_total"),
     )
-    previous = Window.orderBy("cycle")
-    timeline = cycles.select(
+    previous = cycles.select(
+        (F.col("cycle") + 1).alias("cycle"),
+        F.col("cut_batch_id").alias("previous_cut_batch_id"),
+        F.col("first_signal_ts").alias("previous_signal_ts"),
+    )
+    timeline = cycles.join(previous, "cycle", "left").select(
         "cycle",
-        F.lag("cut_batch_id").over(previous).alias("previous_cut_batch_id"),
+        "previous_cut_batch_id",
         "cut_batch_id",
         (
-            (F.unix_micros("first_signal_ts") - F.unix_micros(F.lag("first_signal_ts").over(previous)))
-            / F.lit(1_000_000.0)
+            (F.unix_micros("first_signal_ts") - F.unix_micros("previous_signal_ts")) / F.lit(1_000_000.0)
         ).alias("seconds_since_previous"),
     )
     return timeline.join(per_cycle, "cycle", "left").select(

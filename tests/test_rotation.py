@@ -70,3 +70,12 @@ def test_epochs_within_a_range_match_the_full_calendar(spark):
         part = records.where((records.batch_id > after) & (records.batch_id <= upto))
         ranged = {r["batch_id"]: r["epoch"] for r in tag_epochs(part, cycles, None, after, upto).collect()}
         assert ranged == {b: e for b, e in full.items() if after < b <= upto}
+
+
+def test_numbering_across_blocks(spark):
+    from tallyweave.operators.signals import number_in_order
+
+    values = [3, 17, 18, 40, 41, 42, 99, 100, 250, -5]
+    df = spark.createDataFrame([(v,) for v in values], "b bigint")
+    got = {r["b"]: r["n"] for r in number_in_order(df, "b", "n", block=20).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
