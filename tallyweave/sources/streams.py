@@ -81,6 +81,12 @@ def kafka_message_stream(
         .option("startingOffsets", starting_offsets)
         .load()
     )
+    return kafka_records_as_messages(raw)
+
+
+def kafka_records_as_messages(raw: DataFrame) -> DataFrame:
+    """Kafka's record columns (binary key and value, topic, partition, offset,
+    timestamp) as message columns with string key and value."""
     return raw.select(
         F.col("topic"),
         F.col("partition"),

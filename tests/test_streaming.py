@@ -87,3 +87,19 @@ def test_source_sink_neither_skips_nor_repeats(spark, scratch):
         out = mirror_messages(message_file_stream(spark, source), ["word_tally", "page_hits"], ws)
     ids = [(r["topic"], r["partition"], r["offset"]) for r in out.collect()]
     assert sorted(ids) == sorted({(t, p, o) for t, p, o, _, _, _ in ROWS if t in ("word_tally", "page_hits")})
+
+
+def test_kafka_records_decode_to_messages(spark):
+    from datetime import datetime
+
+    from tallyweave.sources.streams import kafka_records_as_messages
+    from tallyweave.sources.tables import TOPIC_MESSAGES
+
+    # Made-up records in the Kafka source's column layout.
+    raw = spark.createDataFrame(
+        [(b"a", b"10", "word_tally", 3, 7, datetime(2026, 3, 2, 0, 0, 1)), (None, b"", "page_hits", 0, 1, datetime(2026, 3, 2, 0, 0, 2))],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
+    )
+    messages = kafka_records_as_messages(raw)
+    assert messages.schema == TOPIC_MESSAGES
+    assert [(r["key"], r["value"], r["offset"]) for r in messages.orderBy("offset").collect()] == [(None, "", 1), ("a", "10", 7)]
