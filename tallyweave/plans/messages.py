@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.records import MESSAGE_ID, keyed_messages, parsed_messages, sum_by_key, to_records
@@ -56,3 +56,29 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(lateness > 3600 * SECOND_MICROS).alias("late_over_1h"),
         (F.max(lateness) / F.lit(float(SECOND_MICROS))).alias("max_lateness_seconds"),
     )
+
+
+# Keys reported per topic by the hot-key report.
+HOT_KEYS_PER_TOPIC = 10
+
+
+def hot_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_TOPIC) -> DataFrame:
+    """The ``top`` keys of each data topic by number of records, with their share and total.
+
+    A few keys dominate the tallies; they decide how per-key shuffles and
+    joins behave.  Counts come from one partially aggregated shuffle on
+    (topic, key); the per-topic ranking keeps only candidate rows in each
+    partition before its own shuffle, so no task receives all keys of a topic.
+    Ties rank by key.
+    """
+    records = to_records(read_table(spark, data_dir, "topic_messages"), batch_ids=False)
+    per_key = records.groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("value").cast("bigint")).alias("total")
+    )
+    per_topic = per_key.groupBy("topic").agg(F.sum("records").alias("topic_records"))
+    order = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key"))
+    ranked = per_key.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
+    # One row per data topic.
+    return ranked.join(F.broadcast(per_topic), "topic").select(
+        "topic", "rank", "key", "records", (F.col("records") / F.col("topic_records")).alias("share"), "total"
+    )

@@ -15,6 +15,7 @@ from tallyweave.plans.launches import app_entry_args
 from tallyweave.plans.messages import (
     batch_sum_by_key,
     filter_nonempty_key,
+    hot_keys,
     late_arrival_profile,
     parse_value_default,
     signal_epoch_tag,
@@ -40,6 +41,6 @@ REPORTS = {
         layer_consistency_check, view_key_namespace, view_prefix_scan, view_lookup, archive_duplicate_dirs,
         text_archive_key_loss, store_export, kv_stream_source, filter_nonempty_key, parse_value_default,
         speed_running_sum, speed_view_fanout, speed_view_reset, signal_epoch_tag, speed_view_rotation,
-        view_state_timeline, landing_append, micro_batch_deltas, cycle_promotion_stats, late_arrival_profile,
+        view_state_timeline, landing_append, micro_batch_deltas, cycle_promotion_stats, late_arrival_profile, hot_keys,
     ]
 }
