@@ -98,3 +98,20 @@ def test_store_quarantine_reasons(spark):
         "BView::b": "not an integer", "RTView2::c": "not an integer", "RTView10::a": "foreign prefix",
         "bview::a": "foreign prefix", "lock:batch": "foreign prefix",
     }
+
+
+def test_export_keeps_data_key_named_active_beside_the_marker(spark):
+    from tallyweave.operators.store import export_entries
+
+    rows = spark.createDataFrame(
+        [("RTView1", "active", 3), ("RTView1", "x::y", -2), ("RTView2", "a", 0), ("BView", "a", 5)],
+        "view string, key string, total bigint",
+    )
+    got = sorted(tuple(r) for r in export_entries(rows, ["RTView1"]).collect())
+    assert got == [
+        ("BView::a", "5", False),
+        ("RTView1::active", "1", True),
+        ("RTView1::active", "3", False),
+        ("RTView1::x::y", "-2", False),
+        ("RTView2::a", "0", False),
+    ]
