@@ -34,9 +34,15 @@ def master_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_lines(_archive(spark, data_dir))
 
 
-def tuple_text_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive line with its key and value, or flagged ``rejected`` at its location."""
-    return parse_lines(_archive(spark, data_dir))
+def tuple_text_import(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Every archive line with its key and value, or flagged ``rejected`` at its location.
+
+    Rejected lines are also written, with their location, to ``rejects_dir``
+    (by default a fresh folder under the checkpoint folder).
+    """
+    archive = _archive(spark, data_dir)
+    rejected_lines(archive).write.mode("overwrite").parquet(rejects_dir or Workspace.fresh(spark, "archive_import").rejects)
+    return parse_lines(archive)
 
 
 def tuple_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

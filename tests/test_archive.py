@@ -65,3 +65,12 @@ def test_key_loss_outcomes(spark):
 def test_fields_drop_trailing_empties_only(spark):
     df = spark.createDataFrame([(",a,,b,,",)], "line string")
     assert df.select(archive_fields(df["line"])).first()[0] == ["", "a", "", "b"]
+
+
+def test_import_quarantines_rejected_lines(spark, data_root, scratch):
+    from tallyweave.plans.archive import tuple_text_import
+
+    parsed = tuple_text_import(spark, f"{data_root}/odd", rejects_dir=f"{scratch}/rejects")
+    flagged = {tuple(r) for r in parsed.where("rejected").select("zone", "dir_name", "file_name", "line_no").collect()}
+    written = {tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").select("zone", "dir_name", "file_name", "line_no").collect()}
+    assert flagged == written and len(written) > 0
