@@ -1,46 +1,5 @@
 """Every report of the library by name, for the tests."""
 
-from tallyweave.plans.archive import (
-    archive_duplicate_dirs,
-    archive_sum_by_key,
-    master_scan,
-    text_archive_key_loss,
-    tuple_text_export,
-    tuple_text_import,
-)
-from tallyweave.plans.audits import batch_overflow_audit, layer_consistency_check
-from tallyweave.plans.batch_layer import batch_layer_cycle, batch_view_publish, landing_promote
-from tallyweave.plans.cycles import cycle_log_from_signals, cycle_promotion_stats, view_state_timeline
-from tallyweave.plans.launches import app_entry_args
-from tallyweave.plans.messages import (
-    batch_sum_by_key,
-    filter_nonempty_key,
-    hot_keys,
-    late_arrival_profile,
-    parse_value_default,
-    signal_epoch_tag,
-)
-from tallyweave.plans.views import (
-    speed_view_fanout,
-    speed_view_reset,
-    speed_view_rotation,
-    store_dump_import,
-    view_key_namespace,
-    view_lookup,
-    view_prefix_scan,
-)
-from tallyweave.streaming.app import layered_app, serving_merge, speed_layer_job, store_export
-from tallyweave.streaming.jobs import kv_stream_source, landing_append, micro_batch_deltas, speed_running_sum
+from tallyweave.reports import REPORTS
 
-REPORTS = {
-    f.__name__: f
-    for f in [
-        master_scan, tuple_text_import, tuple_text_export, archive_sum_by_key, batch_sum_by_key,
-        landing_promote, batch_view_publish, cycle_log_from_signals, batch_overflow_audit, app_entry_args,
-        layered_app, speed_layer_job, batch_layer_cycle, serving_merge, store_dump_import,
-        layer_consistency_check, view_key_namespace, view_prefix_scan, view_lookup, archive_duplicate_dirs,
-        text_archive_key_loss, store_export, kv_stream_source, filter_nonempty_key, parse_value_default,
-        speed_running_sum, speed_view_fanout, speed_view_reset, signal_epoch_tag, speed_view_rotation,
-        view_state_timeline, landing_append, micro_batch_deltas, cycle_promotion_stats, late_arrival_profile, hot_keys,
-    ]
-}
+__all__ = ["REPORTS"]
