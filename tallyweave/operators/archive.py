@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.parsing import archive_fields, archive_key, archive_value, tuple_line
 from tallyweave.operators.sizing import broadcast_if_small
+from tallyweave.sources.workspace import context_checkpoint_dir
 
 MASTER_ZONE = "raw"
 LANDING_ZONE = "new"
@@ -112,6 +113,7 @@ def duplicate_directories(archive: DataFrame) -> DataFrame:
         .withColumn("dir_order", F.col("dir_name").try_cast("bigint"))
         .where(F.col("dir_order").isNotNull())
     )
+    context_checkpoint_dir(archive.sparkSession)
     in_group = Window.partitionBy(*signature).orderBy("dir_order", "dir_name", "zone")
     candidates = (
         dirs.select(

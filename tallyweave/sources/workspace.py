@@ -34,6 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def context_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes under the configured shared folder.
+
+    When the setting was given to the session after its context started, it is
+    handed to the context; an existing context folder is left as it is.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(spark))
+    return context.getCheckpointDir()
+
+
 class Workspace:
     """Paths of the stored tables under one root folder."""
 
