@@ -115,3 +115,19 @@ def test_export_keeps_data_key_named_active_beside_the_marker(spark):
         ("RTView1::x::y", "-2", False),
         ("RTView2::a", "0", False),
     ]
+
+
+def test_lookup_of_absent_key_is_null(spark):
+    from tallyweave.operators.store import lookup
+
+    views = spark.createDataFrame([("BView", "a", 0), ("RTView1", "b", 4)], "view string, key string, total bigint")
+    # Made-up requests, including keys that never existed and malformed store keys.
+    requests = spark.createDataFrame(
+        [(1, "BView::a"), (2, "BView::zzz"), (3, "RTView1::b "), (4, "bview::a"), (5, "nothing"), (6, "RTView1::b")],
+        "request_id bigint, redis_key string",
+    )
+    got = {r["request_id"]: (r["view"], r["key"], r["total"]) for r in lookup(requests, views).collect()}
+    assert got == {
+        1: ("BView", "a", 0), 2: ("BView", "zzz", None), 3: ("RTView1", "b ", None),
+        4: ("bview", "a", None), 5: (None, None, None), 6: ("RTView1", "b", 4),
+    }

@@ -79,3 +79,9 @@ def test_numbering_across_blocks(spark):
     df = spark.createDataFrame([(v,) for v in values], "b bigint")
     got = {r["b"]: r["n"] for r in number_in_order(df, "b", "n", block=20).collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
+
+
+def test_large_reset_empties_one_view_only(spark):
+    records = to_records(messages(spark, [("word_tally", 0, i, 1, f"k{i}", "1") for i in range(1000)]))
+    rows = sum_views(records, [("RTView1", F.col("batch_id") > F.lit(1)), ("RTView2", F.lit(True))]).collect()
+    assert {r["view"] for r in rows} == {"RTView2"} and len(rows) == 1000
