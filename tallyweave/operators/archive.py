@@ -24,7 +24,9 @@ def master_lines(archive: DataFrame) -> DataFrame:
 def parse_lines(archive: DataFrame) -> DataFrame:
     """Every line with its parse: key and value, or ``rejected`` with both null."""
     fields = archive_fields(F.col("line"))
-    parsed = archive.select(*LINE_LOCATION, "line", archive_key(fields).alias("key"), archive_value(fields).alias("value"))
+    parsed = archive.select(
+        *LINE_LOCATION, "line", archive_key(fields).alias("key"), archive_value(fields).alias("value")
+    )
     return parsed.withColumn("rejected", F.col("value").isNull())
 
 

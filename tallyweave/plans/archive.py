@@ -41,7 +41,8 @@ def tuple_text_import(spark: SparkSession, data_dir: str, rejects_dir: str | Non
     (by default a fresh folder under the checkpoint folder).
     """
     archive = _archive(spark, data_dir)
-    rejected_lines(archive).write.mode("overwrite").parquet(rejects_dir or Workspace.fresh(spark, "archive_import").rejects)
+    rejects_dir = rejects_dir or Workspace.fresh(spark, "archive_import").rejects
+    rejected_lines(archive).write.mode("overwrite").parquet(rejects_dir)
     return parse_lines(archive)
 
 

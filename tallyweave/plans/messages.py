@@ -30,7 +30,9 @@ def batch_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_epoch_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its micro-batch and epoch (signal micro-batches strictly before it)."""
-    records = to_records(read_table(spark, data_dir, "topic_messages")).select("topic", "partition", "offset", "batch_id")
+    records = to_records(read_table(spark, data_dir, "topic_messages")).select(
+        "topic", "partition", "offset", "batch_id"
+    )
     cycles = signal_cycles(read_table(spark, data_dir, "batch_signals"))
     return tag_epochs(records, cycles).select("topic", "partition", "offset", "batch_id", "epoch")
 

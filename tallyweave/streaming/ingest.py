@@ -109,7 +109,10 @@ class IngestStream:
             .writeStream.foreachBatch(self.write_micro_batch)
             .option("checkpointLocation", self.workspace.checkpoint(self.name))
         )
-        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+        if processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        else:
+            writer = writer.trigger(availableNow=True)
         return writer.start()
 
     def run_available(self, messages: DataFrame) -> None:
