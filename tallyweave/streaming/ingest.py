@@ -67,6 +67,7 @@ class IngestStream:
         arrived_from: datetime | None = None,
         dedup_delay: str = "10 minutes",
         name: str = "ingest",
+        copy_spread: int | None = None,
     ):
         self.workspace = workspace
         self.topics = list(topics)
@@ -74,13 +75,26 @@ class IngestStream:
         self.arrived_from = arrived_from
         self.dedup_delay = dedup_delay
         self.name = name
+        self.copy_spread = copy_spread
 
     def records(self, messages: DataFrame) -> DataFrame:
-        """Streaming records: ``topic, partition, offset, batch_id, key, value``."""
+        """Streaming records: ``topic, partition, offset, batch_id, key, value``.
+
+        Streaming de-duplication has no map-side combine: every copy of a
+        message goes to the task that owns its id.  With ``copy_spread = k`` a
+        first de-duplication keyed by the id and a salt in [0, k) splits one
+        message's copies over k tasks, so the final one on the id receives at
+        most k copies of any message.  Both keep state only within the watermark.
+        """
         m = subscribed(messages, self.topics).where(has_key(F.col("key")))
         if self.arrived_from is not None:
             m = m.where(F.col("arrival_ts") >= F.lit(self.arrived_from))
-        m = m.withWatermark("arrival_ts", self.dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+        m = m.withWatermark("arrival_ts", self.dedup_delay)
+        if self.copy_spread and self.copy_spread > 1:
+            # Which copy survives the first stage does not matter: the second keeps one per id.
+            salt = F.floor(F.rand() * F.lit(self.copy_spread)).cast("int")
+            m = m.withColumn("_spread", salt).dropDuplicatesWithinWatermark([*MESSAGE_ID, "_spread"])
+        m = m.dropDuplicatesWithinWatermark(MESSAGE_ID)
         return records_projection(m, self.clock)
 
     def write_micro_batch(self, batch: DataFrame, spark_batch: int) -> None:
@@ -115,13 +129,15 @@ class IngestStream:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def run_available(self, messages: DataFrame) -> None:
-        """Process everything available now, then stop; resumes from the checkpoint."""
+    def run_available(self, messages: DataFrame) -> list[dict]:
+        """Process everything available now, then stop; resumes from the checkpoint.
+        Returns the progress reports of the micro-batches it ran."""
         query = self.start(messages)
         query.awaitTermination()
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"ingest stream failed: {error}")
+        return query.recentProgress
 
 
 def _after(rows: DataFrame, after_batch: int | None) -> DataFrame:

@@ -103,3 +103,18 @@ def test_kafka_records_decode_to_messages(spark):
     messages = kafka_records_as_messages(raw)
     assert messages.schema == TOPIC_MESSAGES
     assert [(r["key"], r["value"], r["offset"]) for r in messages.orderBy("offset").collect()] == [(None, "", 1), ("a", "10", 7)]
+
+
+def test_copy_spread_counts_many_copies_once(spark, scratch):
+    ws = Workspace(f"{scratch}/ws")
+    source = f"{scratch}/log"
+    # One message delivered 600 times beside a few others, split over several files.
+    hot = [("word_tally", 0, 1, 0, "hot", "5")] * 600
+    others = [("page_hits", 1, i, 1, f"k{i}", "1") for i in range(20)]
+    messages(spark, hot + others).repartition(6).write.parquet(source)
+    ingest = IngestStream(ws, copy_spread=4)
+    progress = ingest.run_available(message_file_stream(spark, source))
+    assert len(progress[0]["stateOperators"]) == 2
+    got = totals(read_deltas(spark, ws).groupBy("key").agg(F.sum("total").alias("total")))
+    assert got == {"hot": 5, **{f"k{i}": 1 for i in range(20)}}
+    assert read_landing(spark, ws).count() == 21
