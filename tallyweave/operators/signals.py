@@ -58,11 +58,15 @@ def signal_cycles(signals: DataFrame, clock: MicroBatchClock = DEFAULT_CLOCK) ->
         F.count(F.lit(1)).alias("signal_rows"),
         F.min("arrival_ts").alias("first_signal_ts"),
     )
-    # Small (one row per signal micro-batch) and used several times per report: cached, and
-    # recomputed from the signals if a cached block is lost.
-    return number_in_order(per_batch, "cut_batch_id", "cycle").select(
-        "cycle", "cut_batch_id", "signal_rows", "first_signal_ts"
-    ).cache()
+    # Small (one row per signal micro-batch) and used several times per report: cached in at
+    # most one partition per task slot, and recomputed from the signals if a block is lost.
+    slots = signals.sparkSession.sparkContext.defaultParallelism
+    return (
+        number_in_order(per_batch, "cut_batch_id", "cycle")
+        .select("cycle", "cut_batch_id", "signal_rows", "first_signal_ts")
+        .coalesce(slots)
+        .cache()
+    )
 
 
 def with_neighbour(cycles: DataFrame, step: int, column: str, alias: str, how: str = "inner") -> DataFrame:

@@ -68,6 +68,7 @@ class IngestStream:
         dedup_delay: str = "10 minutes",
         name: str = "ingest",
         copy_spread: int | None = None,
+        state_partitions: int | None = None,
     ):
         self.workspace = workspace
         self.topics = list(topics)
@@ -76,6 +77,7 @@ class IngestStream:
         self.dedup_delay = dedup_delay
         self.name = name
         self.copy_spread = copy_spread
+        self.state_partitions = state_partitions
 
     def records(self, messages: DataFrame) -> DataFrame:
         """Streaming records: ``topic, partition, offset, batch_id, key, value``.
@@ -127,7 +129,7 @@ class IngestStream:
             writer = writer.trigger(processingTime=processing_time)
         else:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return start_stateful(writer, messages.sparkSession, self.state_partitions)
 
     def run_available(self, messages: DataFrame) -> list[dict]:
         """Process everything available now, then stop; resumes from the checkpoint.
@@ -140,6 +142,24 @@ class IngestStream:
         return query.recentProgress
 
 
+def start_stateful(writer, spark: SparkSession, state_partitions: int | None = None, path: str | None = None):
+    """Start a streaming query whose state is split into ``state_partitions`` parts
+    (default: the cluster's task slots).
+
+    A stateful query takes its partition count from the session when it first
+    starts and keeps it in its checkpoint; the session's own value, which
+    sizes batch shuffles, is put back once the query has started.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _after(rows: DataFrame, after_batch: int | None) -> DataFrame:
     if after_batch is None:
         return rows

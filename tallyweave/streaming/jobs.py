@@ -10,7 +10,7 @@ from tallyweave.operators.records import MESSAGE_ID, subscribed
 from tallyweave.sources.streams import message_table_stream, parse_subscription
 from tallyweave.sources.tables import table_path
 from tallyweave.sources.workspace import Workspace
-from tallyweave.streaming.ingest import RECORD_COLUMNS, IngestStream, read_deltas, read_landing
+from tallyweave.streaming.ingest import RECORD_COLUMNS, IngestStream, read_deltas, read_landing, start_stateful
 
 # The subscription of the source report: a topic named twice is read once.
 SOURCE_SUBSCRIPTION = "word_tally,page_hits,sensor_ticks,word_tally"
@@ -35,12 +35,12 @@ def mirror_messages(
     distinct = stream.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     out = distinct.select(*MESSAGE_ID, "key", "value", micro_batch_id(F.col("arrival_ts")).alias("batch_id"))
     sink = workspace.output("messages")
-    query = (
+    writer = (
         out.writeStream.format("parquet")
         .option("checkpointLocation", workspace.checkpoint("source"))
         .trigger(availableNow=True)
-        .start(sink)
     )
+    query = start_stateful(writer, messages.sparkSession, path=sink)
     query.awaitTermination()
     return messages.sparkSession.read.schema(SOURCE_SCHEMA).parquet(sink)
 
