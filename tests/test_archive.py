@@ -72,5 +72,6 @@ def test_import_quarantines_rejected_lines(spark, data_root, scratch):
 
     parsed = tuple_text_import(spark, f"{data_root}/odd", rejects_dir=f"{scratch}/rejects")
     flagged = {tuple(r) for r in parsed.where("rejected").select("zone", "dir_name", "file_name", "line_no").collect()}
-    written = {tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").select("zone", "dir_name", "file_name", "line_no").collect()}
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    written = {tuple(r) for r in rejects.select("zone", "dir_name", "file_name", "line_no").collect()}
     assert flagged == written and len(written) > 0

@@ -92,7 +92,8 @@ def test_store_quarantine_reasons(spark):
         ("BView::a", "5"), ("BView::b", "3.5"), ("RTView1::active", "1"), ("RTView2::c", None),
         ("RTView10::a", "1"), ("bview::a", "1"), ("lock:batch", "1"), ("RTView1::d", "-99999999999"),
     ]
-    dump = spark.createDataFrame([(k, v, None) for k, v in rows], "redis_key string, redis_value string, dumped_ts timestamp")
+    schema = "redis_key string, redis_value string, dumped_ts timestamp"
+    dump = spark.createDataFrame([(k, v, None) for k, v in rows], schema)
     got = {r["redis_key"]: r["reason"] for r in quarantined_entries(dump).collect()}
     assert got == {
         "BView::b": "not an integer", "RTView2::c": "not an integer", "RTView10::a": "foreign prefix",

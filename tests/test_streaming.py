@@ -97,12 +97,16 @@ def test_kafka_records_decode_to_messages(spark):
 
     # Made-up records in the Kafka source's column layout.
     raw = spark.createDataFrame(
-        [(b"a", b"10", "word_tally", 3, 7, datetime(2026, 3, 2, 0, 0, 1)), (None, b"", "page_hits", 0, 1, datetime(2026, 3, 2, 0, 0, 2))],
+        [
+            (b"a", b"10", "word_tally", 3, 7, datetime(2026, 3, 2, 0, 0, 1)),
+            (None, b"", "page_hits", 0, 1, datetime(2026, 3, 2, 0, 0, 2)),
+        ],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
     messages = kafka_records_as_messages(raw)
     assert messages.schema == TOPIC_MESSAGES
-    assert [(r["key"], r["value"], r["offset"]) for r in messages.orderBy("offset").collect()] == [(None, "", 1), ("a", "10", 7)]
+    decoded = [(r["key"], r["value"], r["offset"]) for r in messages.orderBy("offset").collect()]
+    assert decoded == [(None, "", 1), ("a", "10", 7)]
 
 
 def test_copy_spread_counts_many_copies_once(spark, scratch):
