@@ -18,8 +18,11 @@ from pyspark.sql.functions import arrow_udf
 
 from tallyweave.llm.text import scratch_folder, stored, text_of, with_locator
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without room set aside for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(text: Column) -> Column:
@@ -53,8 +56,9 @@ def digest_groups(digests: DataFrame, folder: str, bytes_per_trigger: int = 64 *
     def publish(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/groups/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -65,7 +69,8 @@ def digest_groups(digests: DataFrame, folder: str, bytes_per_trigger: int = 64 *
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # A digest is published again whenever it grows, so its largest row is the current one.
     changes = spark.read.schema(state.schema).parquet(f"{folder}/groups")
     return changes.groupBy("digest").agg(F.max(F.struct("group_size", "keeper")).alias("now")).select("digest", "now.*")

@@ -11,6 +11,7 @@ from tallyweave.llm.bpe import ByteBpe
 from tallyweave.llm.decontamination import contamination
 from tallyweave.llm.exact_dedup import find_copies
 from tallyweave.llm.licenses import find_licences
+from tallyweave.llm.near_dedup import near_duplicates
 from tallyweave.llm.sharding import shard_documents
 from tallyweave.llm.token_counts import TokenCounter, UnigramVocabulary
 from tallyweave.llm.toxicity import fit_toxicity
@@ -109,6 +110,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 80 % equal four-word shingles, and the one of each that stays."""
+    found = near_duplicates(table(spark, data_dir, "documents"), width=4)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with its text stays."""
     found = find_copies(table(spark, data_dir, "documents"))
