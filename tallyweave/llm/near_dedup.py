@@ -24,8 +24,8 @@ from tallyweave.llm.workers import ship_package
 
 # Of 40 coordinates, sets of Jaccard similarity 0.8 agree on fewer than 21 about once in 20,000 pairs.
 COORDINATES, MATCHES = 40, 21
-# Leaders a pair may have in each round after the first.
-LEADERS = 16
+# With each round, a pair that still holds several components gets so many times more leaders.
+MORE_LEADERS = 16
 # Bytes of text hashed at a time on a worker.
 GROUP_BYTES = 2_000_000
 
@@ -42,11 +42,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingle_hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """48-bit hashes of each text's distinct shingles in order, and where each text's begin and end.
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order, the number of each word's text, and each word's last byte.
 
-    Words are runs without white space, with A-Z lower-cased; a text of fewer
-    than ``width`` words is one shingle.  At most 65,535 texts at a time.
+    Words are runs without white space, with A-Z lower-cased.
     """
     data = np.frombuffer("\n".join([*texts, ""]).encode().lower(), np.uint8)
     inside = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
@@ -57,9 +56,16 @@ def shingle_hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers[:-1])])
     back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), np.uint64(pow(int(BASE), -1, 2**64)))]))
     words = mixed((sums[ends] - sums[starts]) * back[starts])
-
     text_ends = np.cumsum([len(t.encode()) + 1 for t in texts])
-    owner = np.searchsorted(text_ends, starts, "right")
+    return words, np.searchsorted(text_ends, starts, "right"), data[ends - 1]
+
+
+def shingle_hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """48-bit hashes of each text's distinct shingles in order, and where each text's begin and end.
+
+    A text of fewer than ``width`` words is one shingle.  At most 65,535 texts at a time.
+    """
+    words, owner, _ = word_hashes(texts)
     counts = np.bincount(owner, minlength=len(texts))
     firsts = np.concatenate([[0], np.cumsum(counts)])
     shingles = np.zeros(len(words), np.uint64)
@@ -75,7 +81,7 @@ def shingle_hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray
     return keys & np.uint64(2**48 - 1), bounds
 
 
-def _groups(texts: pd.Series):
+def text_groups(texts: pd.Series):
     """The texts in lists of bounded size; a longer text is a list of its own."""
     group: list[str] = []
     size = 0
@@ -93,7 +99,7 @@ def _signer(width: int):
     @pandas_udf("n_shingles long, set_hash long, signature array<int>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows: list[tuple] = []
-        for group in _groups(texts):
+        for group in text_groups(texts):
             hashes, bounds = shingle_hashes(group, width)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
@@ -116,7 +122,7 @@ def _packer(width: int):
     def pack(texts: pd.Series) -> pd.Series:
         """Each text's shingle hashes in order, six bytes each."""
         packed: list[bytes] = []
-        for group in _groups(texts):
+        for group in text_groups(texts):
             hashes, bounds = shingle_hashes(group, width)
             low = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
             packed += [low[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
@@ -186,7 +192,7 @@ def _links(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         roots = connected_components(links)
         # A leader has met every set under its pair and is done there.
         active = active.drop("root").join(leading.drop("root"), ["coordinate", "value", "node"], "left_anti")
-        leaders = LEADERS
+        leaders *= MORE_LEADERS
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

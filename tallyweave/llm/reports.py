@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyweave.llm.bpe import ByteBpe
 from tallyweave.llm.decontamination import contamination
 from tallyweave.llm.exact_dedup import find_copies
+from tallyweave.llm.language_model import fit_word_model
 from tallyweave.llm.licenses import find_licences
 from tallyweave.llm.near_dedup import near_duplicates
 from tallyweave.llm.sharding import shard_documents
@@ -61,6 +62,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages"), rules)
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each text under a word model that has learned from four fifths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 1, F.lit(False))
+    model = fit_word_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of licence notices, and the licence and similarity of the clearest."""
     found = find_licences(table(spark, data_dir, "documents"))
