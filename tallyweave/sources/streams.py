@@ -29,6 +29,10 @@ def parse_subscription(topics: str) -> list[str]:
     return seen
 
 
+# Input that one trigger reads at most, so that a long history is taken in steps.
+BYTES_PER_TRIGGER = 64 * 2**30
+
+
 def message_file_stream(
     spark: SparkSession,
     folder: str,
@@ -46,6 +50,8 @@ def message_file_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(folder)
 
 

@@ -1,9 +1,9 @@
 """The ingest stream: messages in, landing records and per-micro-batch increments out.
 
 One streaming query reads the message stream once, keeps the data topics,
-drops empty keys, parses values and removes repeated deliveries (state kept
-only within a watermark on arrival time).  Each micro-batch then writes, under
-its own Spark batch id,
+drops empty keys and parses values.  Each micro-batch leaves out repeated
+deliveries, within itself and against what earlier ones landed, however late or
+out of order its messages come.  It then writes, under its own Spark batch id,
 
 * ``landing/spark_batch=N``: the records, for the batch layer to promote, and
 * ``deltas/spark_batch=N``: the sum per (micro-batch, key), for the speed layer,
@@ -65,57 +65,39 @@ class IngestStream:
         topics: Iterable[str] = DATA_TOPICS,
         clock: MicroBatchClock = DEFAULT_CLOCK,
         arrived_from: datetime | None = None,
-        dedup_delay: str = "10 minutes",
         name: str = "ingest",
-        copy_spread: int | None = None,
-        state_partitions: int | None = None,
     ):
         self.workspace = workspace
         self.topics = list(topics)
         self.clock = clock
         self.arrived_from = arrived_from
-        self.dedup_delay = dedup_delay
         self.name = name
-        self.copy_spread = copy_spread
-        self.state_partitions = state_partitions
 
     def records(self, messages: DataFrame) -> DataFrame:
-        """Streaming records: ``topic, partition, offset, batch_id, key, value``.
-
-        Streaming de-duplication has no map-side combine: every copy of a
-        message goes to the task that owns its id.  With ``copy_spread = k`` a
-        first de-duplication keyed by the id and a salt in [0, k) splits one
-        message's copies over k tasks, so the final one on the id receives at
-        most k copies of any message.  Both keep state only within the watermark.
-        """
-        m = subscribed(messages, self.topics).where(has_key(F.col("key")))
+        """Streaming records: ``topic, partition, offset, batch_id, key, value``, copies included."""
+        m = subscribed(messages, self.topics)
         if self.arrived_from is not None:
             m = m.where(F.col("arrival_ts") >= F.lit(self.arrived_from))
-        m = m.withWatermark("arrival_ts", self.dedup_delay)
-        if self.copy_spread and self.copy_spread > 1:
-            # Which copy survives the first stage does not matter: the second keeps one per id.
-            salt = F.floor(F.rand() * F.lit(self.copy_spread)).cast("int")
-            m = m.withColumn("_spread", salt).dropDuplicatesWithinWatermark([*MESSAGE_ID, "_spread"])
-        m = m.dropDuplicatesWithinWatermark(MESSAGE_ID)
         return records_projection(m, self.clock)
 
     def write_micro_batch(self, batch: DataFrame, spark_batch: int) -> None:
         """Land the micro-batch's records and write its increments, replacing any earlier attempt."""
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = read_landing(batch.sparkSession, self.workspace)
+        new = first_deliveries(batch, earlier, spark_batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            newest = batch.agg(F.max("batch_id")).first()[0]
+            newest = new.agg(F.max("batch_id")).first()[0]
             if newest is None:
                 return
             through = F.lit(newest).cast("bigint").alias("through_batch")
             for rows, root in (
-                (batch, self.workspace.landing),
-                (micro_batch_totals(batch), self.workspace.deltas),
+                (new, self.workspace.landing),
+                (micro_batch_totals(new), self.workspace.deltas),
             ):
                 rows.select("*", through).write.mode("overwrite").partitionBy("through_batch").parquet(
                     f"{root}/spark_batch={spark_batch}"
                 )
         finally:
-            batch.unpersist()
+            new.unpersist()
 
     def start(self, messages: DataFrame, processing_time: str | None = None):
         """Start the query: until stopped with ``processing_time`` (for example
@@ -129,7 +111,7 @@ class IngestStream:
             writer = writer.trigger(processingTime=processing_time)
         else:
             writer = writer.trigger(availableNow=True)
-        return start_stateful(writer, messages.sparkSession, self.state_partitions)
+        return writer.start()
 
     def run_available(self, messages: DataFrame) -> list[dict]:
         """Process everything available now, then stop; resumes from the checkpoint.
@@ -142,37 +124,41 @@ class IngestStream:
         return query.recentProgress
 
 
-def start_stateful(writer, spark: SparkSession, state_partitions: int | None = None, path: str | None = None):
-    """Start a streaming query whose state is split into ``state_partitions`` parts
-    (default: the cluster's task slots).
+def first_deliveries(batch: DataFrame, earlier: DataFrame, spark_batch: int) -> DataFrame:
+    """The messages of ``batch``, each once, that no earlier Spark batch has stored in ``earlier``.
 
-    A stateful query takes its partition count from the session when it first
-    starts and keeps it in its checkpoint; the session's own value, which
-    sizes batch shuffles, is put back once the query has started.
+    Copies of a message share its arrival time, so only stored rows of the same
+    micro-batches are read.  Output of this Spark batch or later ones is ignored,
+    which lets a replayed batch write the same rows again.
     """
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return writer.start(path) if path else writer.start()
-    finally:
-        spark.conf.set(key, previous)
-
-
-def _after(rows: DataFrame, after_batch: int | None) -> DataFrame:
+    span = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+    batch = batch.distinct()
+    if span[0] is None:
+        return batch
+    known = earlier.where((F.col("spark_batch") < spark_batch) & F.col("batch_id").between(*span))
+    if "through_batch" in earlier.columns:
+        known = known.where(F.col("through_batch") >= span[0])
+    return batch.join(known.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+
+
+def after_cut(rows: DataFrame, after_batch: int | None, landed: int | None = None) -> DataFrame:
+    """Rows of micro-batches after ``after_batch``, and older ones that Spark batches after ``landed`` brought late."""
     if after_batch is None:
         return rows
-    return rows.where((F.col("through_batch") > F.lit(after_batch)) & (F.col("batch_id") > F.lit(after_batch)))
+    newer = (F.col("through_batch") > F.lit(after_batch)) & (F.col("batch_id") > F.lit(after_batch))
+    return rows.where(newer if landed is None else newer | (F.col("spark_batch") > F.lit(landed)))
 
 
-def read_landing(spark: SparkSession, workspace: Workspace, after_batch: int | None = None) -> DataFrame:
-    """Landed records (those of micro-batches after ``after_batch`` when given), with the
-    Spark batch that landed them; older folders are pruned by partition."""
-    return _after(read_parquet_or_empty(spark, workspace.landing, LANDING_SCHEMA), after_batch)
+def read_landing(
+    spark: SparkSession, workspace: Workspace, after_batch: int | None = None, landed: int | None = None
+) -> DataFrame:
+    """Landed records with the Spark batch that landed them; see :func:`after_cut` for the
+    bounds, behind which folders are pruned by partition."""
+    return after_cut(read_parquet_or_empty(spark, workspace.landing, LANDING_SCHEMA), after_batch, landed)
 
 
-def read_deltas(spark: SparkSession, workspace: Workspace, after_batch: int | None = None) -> DataFrame:
-    """Increment rows ``batch_id, key, total`` (of micro-batches after ``after_batch`` when
-    given); older folders are pruned by partition."""
-    return _after(read_parquet_or_empty(spark, workspace.deltas, DELTA_SCHEMA), after_batch)
+def read_deltas(
+    spark: SparkSession, workspace: Workspace, after_batch: int | None = None, landed: int | None = None
+) -> DataFrame:
+    """Increment rows ``batch_id, key, total``, bounded and pruned like :func:`read_landing`."""
+    return after_cut(read_parquet_or_empty(spark, workspace.deltas, DELTA_SCHEMA), after_batch, landed)

@@ -4,45 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tallyweave.functions.parsing import micro_batch_id
 from tallyweave.operators.records import MESSAGE_ID, subscribed
 from tallyweave.sources.streams import message_table_stream, parse_subscription
-from tallyweave.sources.tables import table_path
+from tallyweave.sources.tables import read_parquet_or_empty, table_path
 from tallyweave.sources.workspace import Workspace
-from tallyweave.streaming.ingest import RECORD_COLUMNS, IngestStream, read_deltas, read_landing, start_stateful
+from tallyweave.streaming.ingest import RECORD_COLUMNS, IngestStream, first_deliveries, read_deltas, read_landing
 
 # The subscription of the source report: a topic named twice is read once.
 SOURCE_SUBSCRIPTION = "word_tally,page_hits,sensor_ticks,word_tally"
 
-SOURCE_SCHEMA = "topic string, partition int, offset bigint, key string, value string, batch_id bigint"
+SOURCE_SCHEMA = StructType([
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("key", StringType()),
+    StructField("value", StringType()),
+    StructField("batch_id", LongType()),
+    StructField("spark_batch", LongType()),
+])
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_table_stream(spark, table_path(data_dir, "topic_messages"))
 
 
-def mirror_messages(
-    messages: DataFrame, topics: list[str], workspace: Workspace, dedup_delay: str = "10 minutes"
-) -> DataFrame:
+def mirror_messages(messages: DataFrame, topics: list[str], workspace: Workspace) -> DataFrame:
     """Copy the subscribed topics' messages, each once and with its micro-batch, into a Parquet
     sink; runs over what is available now and resumes from its checkpoint on the next call.
 
-    The file sink and its checkpoint commit each micro-batch once, so a
-    restart neither skips nor repeats messages.
+    Each Spark batch overwrites its own folder and leaves out what earlier ones
+    stored, so a restart neither skips nor repeats messages.
     """
-    stream = subscribed(messages, topics)
-    distinct = stream.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    out = distinct.select(*MESSAGE_ID, "key", "value", micro_batch_id(F.col("arrival_ts")).alias("batch_id"))
-    sink = workspace.output("messages")
-    writer = (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", workspace.checkpoint("source"))
-        .trigger(availableNow=True)
+    spark, sink = messages.sparkSession, workspace.output("messages")
+    out = subscribed(messages, topics).select(
+        *MESSAGE_ID, "key", "value", micro_batch_id(F.col("arrival_ts")).alias("batch_id")
     )
-    query = start_stateful(writer, messages.sparkSession, path=sink)
-    query.awaitTermination()
-    return messages.sparkSession.read.schema(SOURCE_SCHEMA).parquet(sink)
+
+    def store(batch: DataFrame, spark_batch: int) -> None:
+        earlier = read_parquet_or_empty(batch.sparkSession, sink, SOURCE_SCHEMA)
+        first_deliveries(batch, earlier, spark_batch).write.mode("overwrite").parquet(f"{sink}/spark_batch={spark_batch}")
+
+    writer = out.writeStream.foreachBatch(store).option("checkpointLocation", workspace.checkpoint("source"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_parquet_or_empty(spark, sink, SOURCE_SCHEMA).drop("spark_batch")
 
 
 def kv_stream_source(spark: SparkSession, data_dir: str, topics: str = SOURCE_SUBSCRIPTION) -> DataFrame:

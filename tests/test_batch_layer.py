@@ -14,10 +14,10 @@ from tests.builders import archive, messages, signals
 # Messages and archive lines in these tests are made up for the test, some malformed on purpose.
 
 
-def land(spark, workspace, rows):
+def land(spark, workspace, rows, spark_batch=0):
     """Write records as one landed micro-batch, as the ingest stream does."""
     batch = to_records(messages(spark, rows))
-    IngestStream(workspace).write_micro_batch(batch, 0)
+    IngestStream(workspace).write_micro_batch(batch, spark_batch)
 
 
 def totals(df):
@@ -131,3 +131,28 @@ def test_promotion_follows_promoted_cycles_only(spark, scratch):
     layer.publish(1)  # a publication logged before any promotion
     layer.promote(2)
     assert sorted((r["offset"], r["cycle"]) for r in layer.master().collect()) == [(1, 1), (2, 2)]
+
+
+def test_records_landing_after_their_cut_count_once_before_and_after_promotion(spark, scratch):
+    ws = Workspace(scratch)
+    layer = BatchLayer(spark, ws, spark.createDataFrame([], ARCHIVE_LINES), signal_cycles(signals(spark, [5, 9])))
+
+    def merged():
+        landed = layer.landed_through("published")
+        return totals(merge_layers(layer.current_view(), layer.published()[1], read_deltas(spark, ws), landed))
+
+    land(spark, ws, [("word_tally", 0, 1, 1, "a", "10")])
+    layer.run_cycles(1)
+    land(spark, ws, [("word_tally", 1, 1, 3, "a", "5")], spark_batch=1)
+    assert merged() == {"a": 15}
+    layer.run_cycles(2)
+    assert totals(layer.current_view()) == merged() == {"a": 15}
+
+
+def test_catching_up_logs_every_cycle(spark, scratch):
+    ws = Workspace(scratch)
+    land(spark, ws, [("word_tally", 0, 1, 1, "a", "1")])
+    layer = BatchLayer(spark, ws, spark.createDataFrame([], ARCHIVE_LINES), signal_cycles(signals(spark, [2, 5, 7])))
+    layer.run_cycles()
+    logged = sorted((r["status"], r["cycle"], r["cut_batch_id"]) for r in layer.log().collect())
+    assert logged == [(s, c, cut) for s in ("promoted", "published") for c, cut in ((1, 2), (2, 5), (3, 7))]

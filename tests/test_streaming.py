@@ -109,16 +109,29 @@ def test_kafka_records_decode_to_messages(spark):
     assert decoded == [(None, "", 1), ("a", "10", 7)]
 
 
-def test_copy_spread_counts_many_copies_once(spark, scratch):
-    ws = Workspace(f"{scratch}/ws")
-    source = f"{scratch}/log"
-    # One message delivered 600 times beside a few others, split over several files.
+def test_lagging_messages_land_however_the_stream_is_cut(spark, scratch):
+    # Made-up messages: the second partition lags by hours, and its files come last.
+    files = [
+        [("word_tally", 0, 1, 5000, "a", "1")], [("word_tally", 0, 2, 9000, "a", "2"), ("word_tally", 0, 1, 5000, "a", "1")],
+        [("word_tally", 1, 1, 10, "a", "4")], [("word_tally", 1, 1, 10, "a", "4"), ("word_tally", 1, 2, 20, "b", "8")],
+    ]
+    for order, name in ((files, "onward"), (files[::-1], "reversed")):
+        ws, source = Workspace(f"{scratch}/{name}"), f"{scratch}/{name}-log"
+        mirror = Workspace(f"{scratch}/{name}-mirror")
+        for part in order[:2]:
+            stage(spark, part, source)
+        IngestStream(ws).run_available(message_file_stream(spark, source, max_files_per_trigger=1))
+        mirror_messages(message_file_stream(spark, source, max_files_per_trigger=1), ["word_tally"], mirror)
+        for part in order[2:]:
+            stage(spark, part, source)
+        IngestStream(ws).run_available(message_file_stream(spark, source, max_files_per_trigger=1))
+        copied = mirror_messages(message_file_stream(spark, source, max_files_per_trigger=1), ["word_tally"], mirror)
+        assert totals(read_deltas(spark, ws).groupBy("key").agg(F.sum("total").alias("total"))) == {"a": 7, "b": 8}
+        assert read_landing(spark, ws).count() == copied.count() == 4
+
+
+def test_many_copies_of_a_message_count_once(spark, scratch):
+    ws = Workspace(scratch)
     hot = [("word_tally", 0, 1, 0, "hot", "5")] * 600
-    others = [("page_hits", 1, i, 1, f"k{i}", "1") for i in range(20)]
-    messages(spark, hot + others).repartition(6).write.parquet(source)
-    ingest = IngestStream(ws, copy_spread=4)
-    progress = ingest.run_available(message_file_stream(spark, source))
-    assert len(progress[0]["stateOperators"]) == 2
-    got = totals(read_deltas(spark, ws).groupBy("key").agg(F.sum("total").alias("total")))
-    assert got == {"hot": 5, **{f"k{i}": 1 for i in range(20)}}
-    assert read_landing(spark, ws).count() == 21
+    IngestStream(ws).write_micro_batch(to_records(messages(spark, hot)), 0)
+    assert totals(read_deltas(spark, ws)) == {"hot": 5}
