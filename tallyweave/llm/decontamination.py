@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.text import NON_WORD, stored, text_of, with_locator, words_of
+from tallyweave.llm.text import NON_WORD, as_files, stored, text_of, with_locator, words_of
 
 # Terms searched for in one pass over the documents; more are searched in further passes.
 TERMS_PER_PASS = 20_000
@@ -38,11 +38,12 @@ def _equal_run(ours: Column, theirs: Column) -> Column:
     return F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same).cast("long"))
 
 
-def rarest_terms(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def rarest_terms(documents: DataFrame, items: DataFrame, window: int, whole: bool = True) -> DataFrame:
     """Per item and window its term rarest in the documents: ``item, item_words, term, offset``.
 
-    Windows with a term that no document has cannot occur and are left out, and
-    neighbouring windows mostly share their rarest term.
+    Windows with a term that no document has cannot occur and are left out,
+    unless ``whole`` is false: then such terms are passed over.  Neighbouring
+    windows mostly share their rarest term.
     """
     places = items.select("item", "item_words", F.posexplode("item_words").alias("offset", "term"))
     frequencies = _union([
@@ -53,7 +54,7 @@ def rarest_terms(documents: DataFrame, items: DataFrame, window: int) -> DataFra
         F.greatest(F.col("offset") - window + 1, F.lit(0)),
         F.least(F.col("offset"), F.greatest(F.size("item_words") - window, F.lit(0))),
     )
-    ranked = places.join(frequencies, "term", "left").select("*", F.explode(first).alias("start"))
+    ranked = places.join(frequencies, "term", "left" if whole else "inner").select("*", F.explode(first).alias("start"))
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")).alias("rarest")
     return (
         ranked.groupBy("item", "item_words", "start").agg(rarest)
@@ -83,7 +84,7 @@ def find_passages(
     items = benchmark.select(
         benchmark[item].alias("item"), words_of(text_of(benchmark[text])).alias("item_words")
     ).distinct().where(F.size("item_words") > 0)
-    anchors = stored(rarest_terms(documents, items, window), "rarest-terms")
+    anchors = stored(rarest_terms(documents, items, window, whole=near is None), "rarest-terms")
 
     reach = window - 1
 
@@ -131,6 +132,7 @@ def contamination(
     matched items' ids as sorted strings (items without an id are not listed).
     A document is contaminated when at least one in ``one_in`` of its words is hit.
     """
+    docs = as_files(docs)
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
     none = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(-1).cast("long").alias("upto"))
 
@@ -160,5 +162,6 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """The documents, with their own columns, that are not contaminated."""
+    docs = as_files(docs)
     bad = contamination(docs, benchmark, window, one_in).where("contaminated").select("locator")
     return with_locator(docs).join(bad, "locator", "left_anti").select("document.*")

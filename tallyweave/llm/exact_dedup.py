@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tallyweave.llm.text import scratch_folder, stored, text_of, with_locator
+from tallyweave.llm.text import as_files, scratch_folder, stored, text_of, with_locator
 
 # State on disk, without room set aside for each of many small stores.
 STATE_SETTINGS = {
@@ -127,6 +127,7 @@ def find_copies(
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, with their own columns, that stay when equal texts are reduced to one."""
+    docs = as_files(docs)
     located = with_locator(docs)
     dropped = find_copies(docs, key, text).where(~F.col("kept")).select("locator")
     return located.join(dropped, "locator", "left_anti").select("document.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tallyweave.llm.components import connected_components
-from tallyweave.llm.text import stored, text_of, with_locator
+from tallyweave.llm.text import as_files, stored, text_of, with_locator
 from tallyweave.llm.workers import ship_package
 
 # Of 40 coordinates, sets of Jaccard similarity 0.8 agree on fewer than 21 about once in 20,000 pairs.
@@ -232,5 +232,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with their own columns, that stay when one of each component is kept."""
+    docs = as_files(docs)
     dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select("locator")
     return with_locator(docs).join(dropped, "locator", "left_anti").select("document.*")

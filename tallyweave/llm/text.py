@@ -51,19 +51,25 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def as_files(docs: DataFrame) -> DataFrame:
+    """``docs`` itself where it is a plain read of Parquet files, else a stored copy that is."""
+    try:
+        docs.select("_metadata.row_index")
+        return docs
+    except AnalysisException:
+        return stored(docs, "located")
+
+
 def with_locator(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``document``, beside its ``locator``.
 
     The locator names the file and the row in it that hold the document.  It
     tells rows apart even where ids are null or repeat, and the struct keeps
-    the frame's own columns from clashing with an operator's.  A frame that is
-    no plain read of Parquet files is stored first.
+    the frame's own columns from clashing with an operator's.  Locators of two
+    calls agree only for frames that ``as_files`` has returned.
     """
-    columns = (
+    docs = as_files(docs)
+    return docs.select(
         F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"),
         F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator"),
     )
-    try:
-        return docs.select(*columns)
-    except AnalysisException:
-        return with_locator(stored(docs, "located"))
