@@ -27,7 +27,7 @@ from tallyweave.llm.workers import ship_package
 
 CONTEXTS = 256
 # Words whose probabilities travel to the workers.
-FREQUENT = 2**17
+FREQUENT = 2**15
 END = 0
 
 
