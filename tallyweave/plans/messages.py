@@ -41,8 +41,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far message arrival trails the producer's own time, per topic and arrival hour.
 
     Nothing in the tallies uses producer times, but their spread shows how
-    late and how bunched deliveries are, which is what the ingest stream's
-    de-duplication watermark must cover.  Each message counts once; hours are
+    late and how bunched deliveries are, which a reader of producer times must
+    expect.  Each message counts once; hours are
     whole UTC hours of arrival.
     """
     messages = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ID, "arrival_ts", "event_ts").distinct()
