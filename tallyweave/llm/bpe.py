@@ -29,21 +29,23 @@ from tallyweave.llm.workers import ship_package
 # How the public rank files' authors split text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+# Words, and as many pre-tokens, whose ids a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+
+pre_tokens = regex.compile(SPLIT_PATTERN).findall
 
 
 class PerfectHash:
     """Maps each of n fixed keys to its own slot below n.
 
-    Keys fall into buckets of about four.  A bucket keeps the seed that sends
+    Keys fall into buckets of about two.  A bucket keeps the seed that sends
     all of its keys to free slots; buckets of one key name the slot itself, as
     ``-1 - slot``.  Other keys also get some slot, so callers compare the key.
     """
 
     def __init__(self, keys: list[bytes]):
         self.size = len(keys)
-        self.seeds = array("q", bytes(8 * max(1, self.size // 4)))
+        self.seeds = array("q", bytes(8 * max(1, self.size // 2)))
         buckets: dict[int, list[bytes]] = {}
         for key in keys:
             buckets.setdefault(xxhash.xxh64_intdigest(key) % len(self.seeds), []).append(key)
@@ -91,17 +93,23 @@ class Vocabulary:
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k in ("tokens", "hash", "slots")}
 
+    def encode(self, piece: str) -> bytes:
+        """Packed ids of one pre-token."""
+        raw = piece.encode()
+        whole = self.find(raw)
+        return array("i", [whole] if whole is not None else self.merge(raw)).tobytes()
+
     def find(self, piece: bytes) -> int | None:
         """Id of a whole token, through the perfect hash."""
         token_id = self.slots[self.hash.slot(piece)]
         return token_id if self.tokens[token_id] == piece else None
 
     @cached_property
-    def merges(self) -> dict[tuple[int, int], int]:
-        """Every pair of tokens that joins into a third."""
+    def merges(self) -> dict[int, int]:
+        """Every pair of tokens that joins into a third, the left one's id in the upper 32 bits."""
         ids = {token: i for i, token in enumerate(self.tokens)}
         return {
-            (ids[token[:cut]], ids[token[cut:]]): i
+            ids[token[:cut]] << 32 | ids[token[cut:]]: i
             for token, i in ids.items()
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
@@ -113,9 +121,9 @@ class Vocabulary:
         return [ids[bytes([b])] for b in range(256)]
 
     @cached_property
-    def known(self) -> _Encoder:
+    def known(self) -> _Words:
         """What this worker has encoded so far."""
-        return _Encoder(self)
+        return _Words(_PreTokens(self))
 
     @cached_property
     def token_array(self) -> pa.Array:
@@ -123,50 +131,91 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token itself: join the pair of lowest rank, leftmost first."""
-        merges, end = self.merges, len(piece)
-        ids: list[int] = [self.single_bytes[b] for b in piece]
+        find, single, end = self.merges.get, self.single_bytes, len(piece)
+        ids = [single[b] for b in piece]
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [(merged, at) for at in range(end - 1) if (merged := merges.get((ids[at], ids[at + 1]))) is not None]
+        # An entry is the joined token's id above the left part's position.
+        heap = [
+            joined << 32 | at
+            for at, (left, right) in enumerate(zip(ids, ids[1:]))
+            if (joined := find(left << 32 | right)) is not None
+        ]
         heapq.heapify(heap)
         while heap:
-            merged, at = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            merged, at = entry >> 32, entry & 0xFFFFFFFF
             right = after[at]
-            if ids[at] < 0 or right == end or merges.get((ids[at], ids[right])) != merged:
+            if ids[at] < 0 or right == end or find(ids[at] << 32 | ids[right]) != merged:
                 continue  # one of the two has been joined elsewhere meanwhile
             ids[at], ids[right] = merged, -1
             after[at] = following = after[right]
             if following < end:
                 before[following] = at
-                if (joined := merges.get((merged, ids[following]))) is not None:
-                    heapq.heappush(heap, (joined, at))
-            if (previous := before[at]) >= 0 and (joined := merges.get((ids[previous], merged))) is not None:
-                heapq.heappush(heap, (joined, previous))
+                if (joined := find(merged << 32 | ids[following])) is not None:
+                    heapq.heappush(heap, joined << 32 | at)
+            if (previous := before[at]) >= 0 and (joined := find(ids[previous] << 32 | merged)) is not None:
+                heapq.heappush(heap, joined << 32 | previous)
         return [i for i in ids if i >= 0]
 
 
-class _Encoder(dict):
+class _PreTokens(dict):
     """Pre-token to its ids as packed 32-bit integers; new ones are worked out when first asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        whole = self.vocabulary.find(raw)
-        packed = array("i", [whole] if whole is not None else self.vocabulary.merge(raw)).tobytes()
-        if len(raw) <= 64:
+        packed = self.vocabulary.encode(piece)
+        if len(piece) <= 64:
             self[piece] = packed
         return packed
 
 
+class _SpacesMeet(Exception):
+    """White space beside a space: the text can't be cut there."""
+
+
+class _Words(dict):
+    """What stands between two single spaces to the packed ids of it and the space before it."""
+
+    def __init__(self, pieces: _PreTokens):
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _SpacesMeet
+        # Letters after a space are one pre-token, remembered here alone.
+        packed = self.pieces.vocabulary.encode(" " + word) if word.isalpha() else self.encode(" " + word)
+        if len(word) <= 64:
+            self[word] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, pre_tokens(text)))
+
+    def encode_by_words(self, text: str) -> bytes:
+        """The same ids; faster, as most words have been met before."""
+        first, *words = text.split(" ")
+        try:
+            if first[-1:].isspace():
+                raise _SpacesMeet
+            packed = self.encode(first) + b"".join(map(self.__getitem__, words))
+        except _SpacesMeet:
+            packed = self.encode(text)
+        for known in (self, self.pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
+        return packed
+
+
 class ByteBpe:
     """Column functions that encode and decode with one rank file."""
 
-    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, rank_file: str):
         ship_package(spark.sparkContext)
         # As large as the vocabulary file, whatever the data.
         shared = spark.sparkContext.broadcast(Vocabulary.load(rank_file))
-        self._encode = arrow_udf(_encoder(shared, pattern), ArrayType(IntegerType(), False))
+        self._encode = arrow_udf(_encoder(shared), ArrayType(IntegerType(), False))
         self._decode = arrow_udf(_decoder(shared), BinaryType())
 
     def encode(self, text: Column | str) -> Column:
@@ -178,15 +227,12 @@ class ByteBpe:
         return F.coalesce(self._decode(ids), F.lit(b""))
 
 
-def _encoder(vocabulary: Broadcast, pattern: str):
+def _encoder(vocabulary: Broadcast):
     def encode(texts: pa.Array) -> pa.Array:
-        known: _Encoder = vocabulary.value.known
-        split, packed, ends = regex.compile(pattern).findall, [], [0]
+        known, packed, ends = vocabulary.value.known, [], [0]
         for text in texts:
-            packed.append(b"".join(map(known.__getitem__, split(text.as_py()))))
+            packed.append(known.encode_by_words(text.as_py()))
             ends.append(ends[-1] + len(packed[-1]) // 4)
-            if len(known) > REMEMBERED:
-                known.clear()
         ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(packed))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
