@@ -9,9 +9,9 @@ pre-token of a million bytes takes n log n steps.
 from __future__ import annotations
 
 import base64
-import heapq
 from array import array
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -105,15 +105,15 @@ class Vocabulary:
         return token_id if self.tokens[token_id] == piece else None
 
     @cached_property
-    def merges(self) -> dict[int, int]:
-        """Every pair of tokens that joins into a third, the left one's id in the upper 32 bits."""
+    def merges(self) -> list[dict[int, int]]:
+        """For each token, the tokens that can follow it and what the two join into."""
         ids = {token: i for i, token in enumerate(self.tokens)}
-        return {
-            ids[token[:cut]] << 32 | ids[token[cut:]]: i
-            for token, i in ids.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ids and token[cut:] in ids
-        }
+        merges: list[dict[int, int]] = [{} for _ in self.tokens]
+        for token, i in ids.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ids and token[cut:] in ids:
+                    merges[ids[token[:cut]]][ids[token[cut:]]] = i
+        return merges
 
     @cached_property
     def single_bytes(self) -> list[int]:
@@ -131,30 +131,35 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token itself: join the pair of lowest rank, leftmost first."""
-        find, single, end = self.merges.get, self.single_bytes, len(piece)
-        ids = [single[b] for b in piece]
+        merges, end = self.merges, len(piece)
+        ids = list(map(self.single_bytes.__getitem__, piece))
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        # What each position joins into with the one after it, if anything.
+        joins = [merges[left].get(right) for left, right in zip(ids, ids[1:])] + [None]
         # An entry is the joined token's id above the left part's position.
-        heap = [
-            joined << 32 | at
-            for at, (left, right) in enumerate(zip(ids, ids[1:]))
-            if (joined := find(left << 32 | right)) is not None
-        ]
-        heapq.heapify(heap)
+        shift = end.bit_length()
+        mask = (1 << shift) - 1
+        heap = [joined << shift | at for at, joined in enumerate(joins) if joined is not None]
+        heapify(heap)
         while heap:
-            entry = heapq.heappop(heap)
-            merged, at = entry >> 32, entry & 0xFFFFFFFF
-            right = after[at]
-            if ids[at] < 0 or right == end or find(ids[at] << 32 | ids[right]) != merged:
+            entry = heappop(heap)
+            merged, at = entry >> shift, entry & mask
+            if joins[at] != merged:
                 continue  # one of the two has been joined elsewhere meanwhile
-            ids[at], ids[right] = merged, -1
+            right = after[at]
+            ids[at], ids[right], joins[right] = merged, -1, None
             after[at] = following = after[right]
             if following < end:
                 before[following] = at
-                if (joined := find(merged << 32 | ids[following])) is not None:
-                    heapq.heappush(heap, joined << 32 | at)
-            if (previous := before[at]) >= 0 and (joined := find(ids[previous] << 32 | merged)) is not None:
-                heapq.heappush(heap, joined << 32 | previous)
+                joins[at] = joined = merges[merged].get(ids[following])
+                if joined is not None:
+                    heappush(heap, joined << shift | at)
+            else:
+                joins[at] = None
+            if (previous := before[at]) >= 0:
+                joins[previous] = joined = merges[ids[previous]].get(merged)
+                if joined is not None:
+                    heappush(heap, joined << shift | previous)
         return [i for i in ids if i >= 0]
 
 
