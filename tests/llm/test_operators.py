@@ -17,7 +17,7 @@ from tallyweave.llm.components import connected_components
 from tallyweave.llm.decontamination import contamination, drop_contaminated, find_passages
 from tallyweave.llm.exact_dedup import drop_copies, find_copies
 from tallyweave.llm.language_model import fit_word_model
-from tallyweave.llm.licenses import find_licences
+from tallyweave.llm.licenses import BSD_CLAUSES, TEXTS, find_licences
 from tallyweave.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallyweave.llm.sharding import shard_documents
 from tallyweave.llm.token_counts import WORD_START, TokenCounter, UnigramVocabulary
@@ -183,6 +183,23 @@ def test_licence_notices(spark):
     assert got == {0: ["Apache-2.0"], 1: [], 2: [], 3: []}
 
 
+def test_licence_notices_inside_and_across_lines(spark):
+    grant = dict(TEXTS)["MIT"]
+    cases = [
+        ("Prose.\nLicensed under CC BY-NC 4.0.\nMore.", ["CC-BY-NC-4.0"]),
+        ("This project is free software, licensed under the MIT License by its authors.", ["MIT"]),
+        ("Licensed under the Apache License,\nVersion 2.0. " * 2, ["Apache-2.0", "Apache-2.0"]),
+        (f"Some words before. {grant.replace(', ', chr(10))} And after.", ["MIT"]),
+        (dict(TEXTS)["BSD-3-Clause"].replace("the copyright holder", "Example Ltd"), ["BSD-3-Clause"]),
+        (f"{BSD_CLAUSES} This software is provided as is.", ["BSD-2-Clause"]),
+        (dict(TEXTS)["GPL-3.0"] + " Preamble", ["GPL-3.0"]),
+        ("The software is under the table, and the license of the author is to copy the Software.", []),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: [n["licence"] for n in r["notices"]] for r in find_licences(table).collect()}
+    assert got == {i: licences for i, (_, licences) in enumerate(cases)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org/", "allow"), ("Example.org/es/", "block"), ("com/de/", "block")], "rule string, verdict string")
     urls = [
