@@ -5,11 +5,16 @@ log probability.  The forward scores of a prefix are the same for all words that
 begin with it, so the distinct words are walked as a trie: in sorted order, each
 word keeps the scores of what it shares with the word before and works out only
 its own ending.  A word's token count is stored where the word ends.
+
+White space counts too: a word keeps the spaces before it, as marks, and line
+breaks stand alone.  No piece reaches across these cuts, so the words' best
+segmentations together are the text's.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -23,6 +28,8 @@ from tallyweave.llm.text import text_of
 from tallyweave.llm.workers import ship_package
 
 WORD_START = "▁"
+# Pieces have space marks only at their beginning, and none has a line break.
+WORDS = re.compile(f"{WORD_START}*[^{WORD_START}\n]+|{WORD_START}+|\n")
 
 # Characters of text whose words are looked up together, and words remembered between such groups.
 GROUP_CHARS = 4_000_000
@@ -91,7 +98,7 @@ class TokenCounter:
         self._count = arrow_udf(_counter(shared), LongType())
 
     def count(self, text: Column | str) -> Column:
-        """Tokens of the text's words, each begun by a space mark; null and blank texts have none."""
+        """Tokens of the text, begun by a space mark, with all its white space; null and empty texts have none."""
         return self._count(text_of(text))
 
 
@@ -104,16 +111,15 @@ def _counter(vocabulary: Broadcast):
 
         def settle() -> None:
             new = set().union(*group).difference(known)
-            for word, tokens in vocabulary.value.count_tokens(WORD_START + w for w in new).items():
-                known[word[1:]] = tokens
+            known.update(vocabulary.value.count_tokens(new))
             totals.extend(sum(map(known.__getitem__, words)) for words in group)
             group.clear()
             if len(known) > REMEMBERED:
                 known.clear()
 
-        for text in texts:
-            group.append(text.as_py().split())
-            chars += len(text.as_py())
+        for text in (value.as_py() for value in texts):
+            group.append(WORDS.findall(WORD_START + text.replace(" ", WORD_START)) if text else [])
+            chars += len(text)
             if chars > GROUP_CHARS:
                 settle()
                 chars = 0

@@ -167,13 +167,21 @@ def test_token_counts_match_a_plain_search(docs):
         for end in range(1, len(word) + 1):
             size = len(word[end - 1].encode())
             ways = [(best[end - 1][0] + size * vocabulary.byte_score, best[end - 1][1] - size)]
-            ways += [(best[s][0] + scores[word[s:end]], best[s][1] - 1) for s in range(end) if word[s:end] in scores]
+            ways += [(best[s][0] + scores[word[s:end]], best[s][1] - 1) for s in range(max(end - 5, 0), end) if word[s:end] in scores]
             best.append(max(ways))
         return -best[-1][1]
 
     few = docs.where("doc_id != 12")
     for row in few.select("text", TokenCounter(docs.sparkSession, vocabulary).count("text").alias("n")).collect():
-        assert row["n"] == sum(plain(WORD_START + w) for w in (row["text"] or "").split())
+        assert row["n"] == (plain(WORD_START + row["text"].replace(" ", WORD_START)) if row["text"] else 0)
+
+
+def test_token_counts_keep_white_space(spark):
+    vocabulary = UnigramVocabulary({p: -1.0 for p in ("def", WORD_START, WORD_START * 3, WORD_START + "def", WORD_START + "x", "x")})
+    cases = {"def x\n    x\n\tx": 8, "x\n\n": 3, "\n": 2, "  ": 1, "": 0}
+    table = spark.createDataFrame(list(cases.items()), "text string, tokens long")
+    got = table.select("tokens", TokenCounter(spark, vocabulary).count("text").alias("n")).collect()
+    assert all(r["n"] == r["tokens"] for r in got)
 
 
 def test_licence_notices(spark):
