@@ -1,23 +1,23 @@
 """Perplexity from a hierarchical Pitman-Yor model of words.
 
-Each context, the last byte of the word before, is a restaurant whose customers
-are the words that followed it.  Its tables are the customers of one parent
-restaurant that all contexts share, whose own parent knows every word equally.
-Gibbs sweeps seat every word's customers anew, given how many tables the
-restaurants have, and the predictive probabilities are averaged over sweeps.
-
-All seats of a word lie in one row, so a sweep is a map over words and a sum per
-restaurant.  The most frequent words' probabilities, a table of fixed size, are
-looked up where the texts are; only the rest of the tokens is exchanged.
+Each context, the word before, is a restaurant whose customers are the words
+that followed it.  Its tables are the customers of one parent restaurant that
+all contexts share, whose own parent knows every word equally.  Gibbs sweeps
+seat every word's customers anew, given how many tables the restaurants have,
+and seats and the parent's probabilities are averaged over sweeps.
+
+Restaurants and seats are tables with a row per context and per pair of context
+and word, so neither the corpus nor its vocabulary has to fit one machine.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -25,60 +25,32 @@ from tallyweave.llm.near_dedup import text_groups, word_hashes
 from tallyweave.llm.text import stored, text_of
 from tallyweave.llm.workers import ship_package
 
-CONTEXTS = 256
-# Words whose probabilities travel to the workers.
-FREQUENT = 2**15
+STRENGTH = 1.0
 END = 0
 
 
-def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Per token, in the texts' order, the word's 56-bit hash above its context, and its text's number.
+def token_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token, in the texts' order, the hashes of the word before and of the word, and its text's number.
 
-    Every text ends with one end token; a text's first token has context 0.
+    Every text ends with one end token, which is also what a text's first word follows.
     """
-    words, owner, last = word_hashes(texts)
-    words = np.concatenate([words & ~np.uint64(255), np.full(len(texts), END, np.uint64)])
+    words, owner, _ = word_hashes(texts)
+    words = np.concatenate([words, np.full(len(texts), END, np.uint64)]).view(np.int64)
     owner = np.concatenate([owner, np.arange(len(texts))])
     order = np.argsort(owner, kind="stable")
-    words, owner = words[order], owner[order]
-    before = np.concatenate([[0], np.concatenate([last, np.zeros(len(texts), np.uint8)])[order][:-1]])
-    return words | before.astype(np.uint64), owner
+    words = words[order]
+    return np.concatenate([[END], words[:-1]]), words, owner[order]
 
 
-def _count_tokens(frames):
+def _count_pairs(frames):
     for frame in frames:
         for group in text_groups(frame["text"]):
-            keys, counts = _runs(token_keys(group)[0])
-            yield pd.DataFrame({"key": keys.view(np.int64), "count": counts})
-
-
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.diff(np.append(starts, len(keys)))
-
-
-@dataclass(frozen=True)
-class Restaurants:
-    """Customers and tables of each context and of the parent, with the two levels' discounts."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-    words: int
-    discount: float
-    parent_discount: float
-    strength: float = 1.0
-
-    @property
-    def back_off(self) -> np.ndarray:
-        """Per context, the weight of the parent's distribution."""
-        return (self.strength + self.discount * self.tables) / (self.strength + self.customers)
-
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """Probability in the parent restaurant of words with so many customers and tables there."""
-        new = (self.strength + self.parent_discount * self.parent_tables) / (self.words + 1)
-        return (customers - self.parent_discount * tables + new) / (self.strength + self.tables.sum())
+            contexts, words, _ = token_pairs(group)
+            order = np.lexsort((words, contexts))
+            contexts, words = contexts[order], words[order]
+            new = np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])])
+            starts = np.flatnonzero(new)
+            yield pd.DataFrame({"context": contexts[starts], "word": words[starts], "count": np.diff(np.append(starts, len(words)))})
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -98,26 +70,15 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.r
     return tables
 
 
-def _seater(rooms: Restaurants, sweep: int):
-    @pandas_udf("tables array<long>, parent_tables long, chances array<double>, chance double")
-    def resample(words: pd.Series, contexts: pd.Series, counts: pd.Series, tables: pd.Series, parent_tables: pd.Series) -> pd.DataFrame:
-        draw = np.random.default_rng([sweep, int(words.iloc[0]) & (2**63 - 1)]) if len(words) else np.random.default_rng(sweep)
-        sizes = contexts.map(len).to_numpy()
-        begin = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(int)
-        at, customers = np.concatenate(contexts.to_numpy()), np.concatenate(counts.to_numpy()).astype(np.int64)
-        above = rooms.parent(np.add.reduceat(np.concatenate(tables.to_numpy()), begin), parent_tables.to_numpy())
-        opening = (rooms.strength + rooms.discount * rooms.tables[at]) * np.repeat(above, sizes)
-        seats = seat(customers, opening, rooms.discount, draw)
-        sent = np.add.reduceat(seats, begin)
-        fresh = np.full(len(sent), (rooms.strength + rooms.parent_discount * rooms.parent_tables) / (rooms.words + 1))
-        top = seat(sent, fresh, rooms.parent_discount, draw)
-        chance = rooms.parent(sent, top)
-        own = np.maximum(customers - rooms.discount * seats, 0) / (rooms.strength + rooms.customers[at])
-        chances = own + rooms.back_off[at] * np.repeat(chance, sizes)
-        split = begin[1:]
-        return pd.DataFrame({"tables": np.split(seats, split), "parent_tables": top, "chances": np.split(chances, split), "chance": chance})
-
-    return resample
+def _seats(sweep: int, discount: float, customers: str, opening: Column) -> Column:
+    """The tables that each row's customers take, drawn anew."""
+
+    @pandas_udf("long")
+    def draw_seats(words: pd.Series, customers: pd.Series, opening: pd.Series) -> pd.Series:
+        draw = np.random.default_rng([sweep, *(words.iloc[:1].to_numpy() & (2**63 - 1))])
+        return pd.Series(seat(customers.to_numpy(np.int64), opening.to_numpy(), discount, draw))
+
+    return draw_seats("word", customers, opening)
 
 
 def _discount(ones: int, twos: int) -> float:
@@ -127,10 +88,16 @@ def _discount(ones: int, twos: int) -> float:
 
 @dataclass(frozen=True)
 class WordModel:
-    """``table`` has a row per word: ``word, count, contexts, chances`` and ``chance`` where a context is new to it."""
+    """Seen pairs' scores (``context, word, score, base``), and what other pairs' scores are made of.
 
-    table: DataFrame
-    back_off: np.ndarray
+    ``contexts`` has each context's weight of the parent's distribution
+    (``context, back_off``), ``vocabulary`` each word's probability there
+    (``word, count, chance``), and ``unknown`` is that of a word never seen.
+    """
+
+    pairs: DataFrame
+    contexts: DataFrame
+    vocabulary: DataFrame
     unknown: float
     tokens: int
     words: int
@@ -142,103 +109,89 @@ class WordModel:
         words drawn alone by their smoothed counts.  Null and empty texts consist
         of their end.
         """
-        spark = docs.sparkSession
-        top = self.table.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
-        sizes = top["contexts"].map(len).to_numpy()
-        pairs = np.repeat(top["word"].to_numpy(), sizes).view(np.uint64) | np.concatenate([*top["contexts"], []]).astype(np.uint64)
-        chances, order = np.log10(np.concatenate([*top["chances"], []])), np.argsort(pairs)
-        by_word = np.argsort(top["word"].to_numpy().view(np.uint64))
-        shared = spark.sparkContext.broadcast((
-            pairs[order], chances[order], top["word"].to_numpy().view(np.uint64)[by_word],
-            np.log10(top["chance"].to_numpy())[by_word], top["count"].to_numpy()[by_word],
-        ))  # FREQUENT words in at most CONTEXTS contexts
-        weights, whole = np.log10(self.back_off), self.tokens + 0.5 * (self.words + 1)
-
-        @pandas_udf("n_tokens long, n_known long, score double, base_score double, rest array<long>")
-        def look_up(texts: pd.Series) -> pd.DataFrame:
-            pairs, chances, words, alone, counts = shared.value
-            frames = []
+
+        @pandas_udf("array<long>")
+        def tokens(texts: pd.Series) -> pd.Series:
+            rows: list[np.ndarray] = []
             for group in text_groups(texts):
-                keys, owner = token_keys(group)
-                word = keys & ~np.uint64(255)
-                at = np.minimum(np.searchsorted(words, word), max(len(words) - 1, 0))
-                found = words[at] == word
-                pair = np.minimum(np.searchsorted(pairs, keys), max(len(pairs) - 1, 0))
-                score = np.where(pairs[pair] == keys, chances[pair], alone[at] + weights[(keys & np.uint64(255)).astype(int)])
-                base = np.log10((counts[at] + 0.5) / whole)
-                total = lambda values: np.bincount(owner, values, len(group))
-                rest = np.split(keys[~found].view(np.int64), np.cumsum(total(~found).astype(int))[:-1])
-                frames.append(pd.DataFrame({
-                    "n_tokens": total(None).astype(int), "n_known": total(found).astype(int),
-                    "score": total(np.where(found, score, 0.0)), "base_score": total(np.where(found, base, 0.0)), "rest": rest,
-                }))
-            return pd.concat(frames) if frames else pd.DataFrame(columns=["n_tokens", "n_known", "score", "base_score", "rest"])
-
-        near = docs.select(docs[key].alias("id"), F.monotonically_increasing_id().alias("row"), look_up(text_of(docs[text])).alias("found"))
-        near = stored(near.select("id", "row", "found.*"), "frequent-scores")
-        tail = near.select("row", F.explode("rest").alias("pair")).select(
-            "row", F.col("pair").bitwiseAND(F.lit(-256)).alias("word"), F.col("pair").bitwiseAND(F.lit(255)).cast("int").alias("context")
+                _, words, owner = token_pairs(group)
+                rows += np.split(words, np.searchsorted(owner, np.arange(1, len(group))))
+            return pd.Series(rows, dtype=object)
+
+        each = docs.select(docs[key].alias("id"), F.monotonically_increasing_id().alias("row"), tokens(text_of(docs[text])).alias("words"))
+        before = F.concat(F.array(F.lit(END).cast("long")), F.slice("words", 1, F.size("words") - 1))
+        each = each.select("id", "row", F.inline(F.arrays_zip(before.alias("context"), F.col("words").alias("word"))).alias("context", "word"))
+        new = F.when(F.col("score").isNull(), F.struct("context", "word"))
+        near = stored(each.join(self.pairs, ["context", "word"], "left").groupBy("row").agg(
+            F.first("id").alias("id"), F.count("*").alias("n_tokens"), F.count("score").alias("n_known"),
+            F.sum("score").alias("score"), F.sum("base").alias("base_score"), F.collect_list(new).alias("rest"),
+        ), "seen-pairs")
+        chance = F.coalesce("back_off", F.lit(1.0)) * F.coalesce("chance", F.lit(self.unknown))
+        rest = near.select("row", F.inline("rest")).join(self.contexts, "context", "left").join(self.vocabulary, "word", "left")
+        more = rest.groupBy("row").agg(
+            F.sum(F.log10(chance)).alias("more"), F.sum(_base(self.tokens, self.words)).alias("more_base"), F.count("count").alias("more_known")
         )
-        weight = F.get(F.lit([float(w) for w in self.back_off]), F.col("context"))
-        seen = F.get("chances", F.array_position("contexts", F.col("context")).cast("int") - 1)
-        chance = F.coalesce(F.when(F.array_contains("contexts", F.col("context")), seen), weight * F.coalesce("chance", F.lit(self.unknown)))
-        rest = tail.join(self.table, "word", "left").groupBy("row").agg(
-            F.sum(F.log10(chance)).alias("more"),
-            F.sum(F.log10((F.coalesce("count", F.lit(0)) + 0.5) / float(whole))).alias("more_base"),
-            F.count("count").alias("more_known"),
-        )
-        plus = lambda own, more: F.col(own) + F.coalesce(more, F.lit(0))
-        return near.join(rest, "row", "left").select(
+        plus = lambda own, more: F.coalesce(own, F.lit(0)) + F.coalesce(more, F.lit(0))
+        return near.join(more, "row", "left").select(
             F.col("id").alias(key), "n_tokens", plus("n_known", "more_known").alias("n_known"),
             plus("score", "more").alias("score"), plus("base_score", "more_base").alias("base_score"),
         )
 
 
+def _base(tokens: int, words: int) -> Column:
+    """Log probability of a word drawn alone by its smoothed ``count``."""
+    return F.log10((F.coalesce("count", F.lit(0)) + 0.5) / (tokens + 0.5 * (words + 1)))
+
+
 def fit_word_model(docs: DataFrame, sweeps: int = 3, text: str = "text") -> WordModel:
-    """Learn from all of ``docs``; probabilities are averaged over the sweeps after the first.
+    """Learn from all of ``docs``; seats are averaged over the sweeps after the first.
 
     Null and empty texts teach how often a text ends at once.  Without any
     documents all words are equally unknown.
     """
     ship_package(docs.sparkSession.sparkContext)
-    counted = docs.select(text_of(docs[text]).alias("text")).mapInPandas(_count_tokens, "key long, count long")
-    pairs = counted.groupBy("key").agg(F.sum("count").alias("count"))
-    seats = pairs.groupBy(F.col("key").bitwiseAND(F.lit(-256)).alias("word")).agg(
-        F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)).cast("int").alias("context"), "count")).alias("seen")
-    ).select("word", F.col("seen.context").alias("contexts"), F.col("seen.count").alias("counts"))
-    one_each = F.transform("counts", lambda _: F.lit(1).cast("long"))
-    state = stored(seats.select("*", one_each.alias("tables"), F.lit(1).cast("long").alias("parent_tables")), "seats-0")
-
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    few = lambda column, n: F.sum(F.size(F.filter(column, lambda c: c == n)))
-    words, tokens, ones, twos, alone, paired = state.agg(
-        F.count("*"), F.sum(total), few("counts", 1), few("counts", 2),
-        F.count_if(F.size("contexts") == 1), F.count_if(F.size("contexts") == 2),
-    ).first()
-    discounts = _discount(ones or 0, twos or 0), _discount(alone, paired)
-    weights, unknown, samples = np.zeros(CONTEXTS), 0.0, max(sweeps - 1, 1)
-    chances = F.transform("counts", lambda _: F.lit(0.0))
-    state = state.select("*", chances.alias("chances"), F.lit(0.0).alias("chance"))
-    for sweep in range(sweeps):
-        rooms = _restaurants(state, words, discounts)
-        again = _seater(rooms, sweep)("word", "contexts", "counts", "tables", "parent_tables")
-        keep = 0.0 if sweep < sweeps - samples else 1.0 / samples
-        state = stored(state.withColumn("new", again).select(
-            "word", "contexts", "counts", "new.tables", "new.parent_tables",
-            F.zip_with("chances", "new.chances", lambda a, b: a + b * keep).alias("chances"),
-            (F.col("chance") + F.col("new.chance") * keep).alias("chance"),
-        ), f"seats-{sweep + 1}")
-        weights += keep * rooms.back_off
-        unknown += keep * float(rooms.parent(np.zeros(1), np.zeros(1))[0])
-    table = state.select("word", total.alias("count"), "contexts", "chances", "chance")
-    return WordModel(table, weights, unknown, tokens or 0, words)
-
-
-def _restaurants(state: DataFrame, words: int, discounts: tuple[float, float]) -> Restaurants:
-    seats = state.select(F.explode(F.arrays_zip("contexts", "counts", "tables")).alias("seat")).select("seat.*")
-    rows = seats.groupBy("contexts").agg(F.sum("counts"), F.sum("tables")).collect()  # one row per context
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for context, sitting, taken in rows:
-        customers[context], tables[context] = sitting, taken
-    parent_tables = state.agg(F.sum("parent_tables")).first()[0] or 0
-    return Restaurants(customers, tables, float(parent_tables), words, *discounts)
+    counted = docs.select(text_of(docs[text]).alias("text")).mapInPandas(_count_pairs, "context long, word long, count long")
+    state = stored(counted.groupBy("context", "word").agg(F.sum("count").alias("count")), "pairs")
+    vocabulary = stored(state.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("contexts")), "words")
+    few = lambda column: [F.count_if(F.col(column) == n) for n in (1, 2)]
+    discount = _discount(*state.agg(*few("count")).first())
+    words, tokens, *shared = vocabulary.agg(F.count("*"), F.sum("count"), *few("contexts")).first()
+    parent_discount, tokens = _discount(*shared), tokens or 0
+
+    def parent(state: DataFrame, sweep: int, taken: int) -> tuple[DataFrame, float, int]:
+        """Each word's probability in the parent restaurant, that of an unknown word, and the tables taken there."""
+        fresh = F.lit((STRENGTH + parent_discount * taken) / (words + 1))
+        sent = state.groupBy("word").agg(F.sum("tables").alias("sent"))
+        seated = stored(sent.withColumn("top", _seats(sweep, parent_discount, "sent", fresh)), f"parent-{sweep}")
+        customers, taken = (n or 0 for n in seated.agg(F.sum("sent"), F.sum("top")).first())
+        new, whole = (STRENGTH + parent_discount * taken) / (words + 1), STRENGTH + customers
+        return seated.select("word", ((F.col("sent") - parent_discount * F.col("top") + new) / whole).alias("chance")), new / whole, taken
+
+    state = state.select("*", F.lit(1).cast("long").alias("tables"), F.lit(0.0).alias("mean"))
+    chances, unknown, taken = parent(state, 0, words)
+    samples = []
+    for sweep in range(1, sweeps + 1):
+        keep = 1.0 / max(sweeps - 1, 1) if sweep > 1 or sweeps == 1 else 0.0
+        rooms = state.groupBy("context").agg((STRENGTH + discount * F.sum("tables")).alias("opening"))
+        drawn = _seats(sweep, discount, "count", F.col("opening") * F.col("chance"))
+        state = stored(
+            state.join(rooms, "context").join(chances, "word").select("context", "word", "count", "mean", drawn.alias("tables"))
+            .withColumn("mean", F.col("mean") + keep * F.col("tables")), f"seats-{sweep}",
+        )
+        chances, unknown, taken = parent(state, sweep, taken)
+        if keep:
+            samples.append((chances, unknown))
+
+    averaged = reduce(DataFrame.unionByName, [c for c, _ in samples]).groupBy("word").agg(F.avg("chance").alias("chance"))
+    vocabulary = stored(vocabulary.select("word", "count").join(averaged, "word"), "vocabulary")
+    customers = STRENGTH + F.sum("count")
+    contexts = stored(state.groupBy("context").agg(
+        customers.alias("customers"), ((STRENGTH + discount * F.sum("mean")) / customers).alias("back_off")
+    ), "contexts")
+    own = F.greatest(F.col("seen") - discount * F.col("mean"), F.lit(0.0)) / F.col("customers")
+    pairs = stored(
+        state.select("context", "word", F.col("count").alias("seen"), "mean").join(contexts, "context").join(vocabulary, "word").select(
+            "context", "word", F.log10(own + F.col("back_off") * F.col("chance")).alias("score"), _base(tokens, words).alias("base")
+        ), "scores",
+    )
+    return WordModel(pairs, contexts.drop("customers"), vocabulary, sum(u for _, u in samples) / len(samples), tokens, words)

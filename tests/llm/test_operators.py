@@ -239,3 +239,13 @@ def test_word_model_beats_single_word_counts(spark, docs, nothing):
     odd = model.score(docs).collect()
     assert len(odd) == len(ROWS) and all(math.isfinite(r["score"]) for r in odd)
     assert model.score(nothing).count() == 0
+
+
+def test_word_model_learns_from_the_whole_word_before(spark):
+    # Every cue has a reply of its own, and all cues end alike.
+    draw = random.Random(7)
+    rows = [(i, " ".join(f"cue{c}x reply{c}y" for c in draw.choices(range(40), k=60))) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_word_model(table.where("doc_id >= 20"))
+    score, base = model.score(table.where("doc_id < 20")).agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.6 * base
