@@ -38,8 +38,8 @@ def _equal_run(ours: Column, theirs: Column) -> Column:
     return F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same).cast("long"))
 
 
-def rarest_terms(documents: DataFrame, items: DataFrame, window: int, whole: bool = True) -> DataFrame:
-    """Per item and window its term rarest in the documents: ``item, item_words, term, offset``.
+def rarest_terms(documents: DataFrame, items: DataFrame, window: int, whole: bool = True, most: int = 1) -> DataFrame:
+    """Per item and window its ``most`` terms rarest in the documents: ``item, item_words, term, offset``.
 
     Windows with a term that no document has cannot occur and are left out,
     unless ``whole`` is false: then such terms are passed over.  Neighbouring
@@ -55,9 +55,11 @@ def rarest_terms(documents: DataFrame, items: DataFrame, window: int, whole: boo
         F.least(F.col("offset"), F.greatest(F.size("item_words") - window, F.lit(0))),
     )
     ranked = places.join(frequencies, "term", "left" if whole else "inner").select("*", F.explode(first).alias("start"))
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")).alias("rarest")
+    place = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
+    rarest = F.array(F.min(place)) if most == 1 else F.slice(F.array_sort(F.collect_list(place)), 1, most)
     return (
-        ranked.groupBy("item", "item_words", "start").agg(rarest)
+        ranked.groupBy("item", "item_words", "start").agg(rarest.alias("places"))
+        .select("item", "item_words", F.explode("places").alias("rarest"))
         .where("rarest.count > 0").select("item", "item_words", "rarest.term", "rarest.offset").distinct()
     )
 
@@ -75,8 +77,8 @@ def find_passages(
     Returns ``locator``, ``item``, ``first`` and ``last`` (word positions in the
     document) and ``phrase``, which is true for such exact matches.  An item of
     fewer words counts as one window.  With ``near``, places follow where at
-    least that many different words of the item's window lie around its rarest
-    term in any order; their ``phrase`` is false.
+    least that many different words of the item's window lie around one of its
+    rarest terms in any order; their ``phrase`` is false.
 
     Null and empty texts have no words and match nothing.
     """
@@ -84,7 +86,9 @@ def find_passages(
     items = benchmark.select(
         benchmark[item].alias("item"), words_of(text_of(benchmark[text])).alias("item_words")
     ).distinct().where(F.size("item_words") > 0)
-    anchors = stored(rarest_terms(documents, items, window, whole=near is None), "rarest-terms")
+    # Of so many terms, a window with ``near`` words left still has one.
+    most = 1 if near is None else max(window - near + 1, 1)
+    anchors = stored(rarest_terms(documents, items, window, whole=near is None, most=most), "rarest-terms")
 
     reach = window - 1
 

@@ -131,6 +131,16 @@ def test_benchmark_passages(spark, docs):
     assert close.count() > 0
 
 
+def test_reworded_passages_are_found_without_their_rarest_word(spark):
+    words = [f"w{i}" for i in range(13)]
+    reworded = " ".join(["changed" if w == "w6" else w for w in words])
+    # "w6" is the rarest word: one other text has it, and several have the others.
+    texts = [reworded, "w6 alone", *[" ".join(reversed(words[:6])), " ".join(reversed(words[7:]))] * 3]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert find_passages(table, benchmark, near=12).where("not phrase").count() > 0
+
+
 def test_shards(docs, nothing):
     rows = shard_documents(docs, 4).collect()
     assert len(rows) == len(ROWS)
