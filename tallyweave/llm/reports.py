@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.llm.bpe import ByteBpe
+from tallyweave.llm.collocations import collocations
 from tallyweave.llm.decontamination import contamination
 from tallyweave.llm.exact_dedup import find_copies
 from tallyweave.llm.language_model import fit_word_model
@@ -132,3 +133,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with its text stays."""
     found = find_copies(table(spark, data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return collocations(table(spark, data_dir, "documents"))
