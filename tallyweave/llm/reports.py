@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyweave.llm.bpe import ByteBpe
 from tallyweave.llm.collocations import collocations
 from tallyweave.llm.decontamination import contamination
+from tallyweave.llm.embedding_dedup import near_vectors
 from tallyweave.llm.exact_dedup import find_copies
+from tallyweave.llm.hard_negatives import hard_negatives
 from tallyweave.llm.language_model import fit_word_model
 from tallyweave.llm.licenses import find_licences
 from tallyweave.llm.near_dedup import near_duplicates
@@ -138,3 +140,15 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stand together most."""
     return collocations(table(spark, data_dir, "documents"))
+
+
+def confusable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with each seventh row's label moved on to the next of ten."""
+    vectors = table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label linked by a cosine of 0.93 or more."""
+    return near_vectors(table(spark, data_dir, "embeddings"))
