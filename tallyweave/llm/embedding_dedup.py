@@ -30,6 +30,8 @@ BLOCK_ROWS, CENTRES = 4096, 2048
 SALTS = 64
 # Covering radii of the nested levels; at the last, every vector is its own node.
 RADII = (2.0, 1.0, 0.5, 0.25, 0.125, 0.0625, 0.0)
+# Pairs of nodes compared at a time.
+PAIRS = 200_000
 # Room for rounding where a bound decides.
 MARGIN = 1e-6
 
@@ -95,34 +97,69 @@ class CoverTree:
             self.radii.append(np.where(sizes > 1, np.maximum.reduceat(away, starts[:-1]), 0.0))
         self.order, self.points = order, points[order]
 
-    def children(self, level: int, node: int) -> np.ndarray:
-        """Numbers of the nodes at the next level that lie in ``node``."""
-        return np.arange(*np.searchsorted(self.starts[level + 1], self.starts[level][node : node + 2]))
+    def children(self, level: int) -> np.ndarray:
+        """Where among the next level's nodes those of each node of ``level`` begin, and their end."""
+        return np.searchsorted(self.starts[level + 1], self.starts[level])
+
+
+def _met(one: CoverTree, other: CoverTree, level: int, a: np.ndarray, b: np.ndarray, reach: float):
+    """Children ``i, j`` of the node pairs ``a, b`` that may hold links, with their centres' cosine."""
+    first, second = one.children(level), other.children(level)
+    centres = one.points[one.starts[level + 1][:-1]], other.points[other.starts[level + 1][:-1]]
+    radii = one.radii[level + 1], other.radii[level + 1]
+    nearest = lambda i, j: 1 - np.minimum(reach + MARGIN + i + j, 2) ** 2 / 2
+    if len(a) > 1:
+        width = np.diff(second)[b]
+        sizes = np.diff(first)[a] * width
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        i, j = np.repeat(first[a], sizes) + place // np.repeat(width, sizes), np.repeat(second[b], sizes) + place % np.repeat(width, sizes)
+        cosines = np.einsum("ij,ij->i", centres[0][i], centres[1][j])
+        near = cosines >= nearest(radii[0][i], radii[1][j])
+        yield i[near], j[near], cosines[near]
+        return
+    # One pair with many children: single vectors apart from wider nodes, which would widen every bound.
+    parts = [[], []]
+    for part, begin, end, radius in ((parts[0], first[a[0]], first[a[0] + 1], radii[0]), (parts[1], second[b[0]], second[b[0] + 1], radii[1])):
+        nodes = np.arange(begin, end)
+        for members in (nodes[radius[nodes] == 0], nodes[radius[nodes] > 0]):
+            part += [members[k : k + 1024] for k in range(0, len(members), 1024)]
+    for left in parts[0]:
+        for right in parts[1]:
+            cosines = centres[0][left] @ centres[1][right].T
+            i, j = np.nonzero(cosines >= nearest(radii[0][left].max(), radii[1][right].max()))
+            cosines, i, j = cosines[i, j], left[i], right[j]
+            near = cosines >= nearest(radii[0][i], radii[1][j])
+            yield i[near], j[near], cosines[near]
 
 
 def linked_nodes(one: CoverTree, other: CoverTree, cosine: float):
-    """Ranges ``(begin, end)`` of ``one`` and of ``other`` whose vectors are all linked; no two overlap in both."""
+    """Arrays ``begin, end`` of ranges in ``one`` and in ``other`` whose vectors are all linked.
+
+    No pair of vectors is in two of them.
+    """
     reach = float(distance(cosine))
-    pending = [(0, 0, 0)]
+    pending = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while pending:
         level, a, b = pending.pop()
-        left, right, level = one.children(level, a), other.children(level, b), level + 1
-        centres = other.points[other.starts[level][right]]
-        for part in np.array_split(left, len(left) // 1024 + 1):
-            cosines = one.points[one.starts[level][part]] @ centres.T
-            slack = one.radii[level][part][:, None] + other.radii[level][right]
-            away, single = distance(cosines), slack == 0
-            whole = np.where(single, cosines >= cosine, away + slack <= reach - MARGIN)
-            for i, j in zip(*np.nonzero(whole)):
-                yield one.starts[level][part[i] :][:2], other.starts[level][right[j] :][:2]
-            open_pairs = ~whole & ~single & (away <= reach + slack + MARGIN)
-            pending += [(level, part[i], right[j]) for i, j in zip(*np.nonzero(open_pairs))]
-
-
-def _components(size: int, edges: list[tuple[int, int]], glued: np.ndarray) -> np.ndarray:
+        if len(a) > 1 and (np.diff(one.children(level))[a] * np.diff(other.children(level))[b]).sum() > PAIRS:
+            half = len(a) // 2
+            pending += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
+            continue
+        for i, j, cosines in _met(one, other, level, a, b, reach):
+            slack = one.radii[level + 1][i] + other.radii[level + 1][j]
+            whole = np.where(slack == 0, cosines >= cosine, distance(cosines) + slack <= reach - MARGIN)
+            if whole.any():
+                starts, ends = one.starts[level + 1], other.starts[level + 1]
+                yield starts[i[whole]], starts[i[whole] + 1], ends[j[whole]], ends[j[whole] + 1]
+            open_pairs = ~whole & (slack > 0)
+            if open_pairs.any():
+                pending.append((level + 1, i[open_pairs], j[open_pairs]))
+
+
+def _components(size: int, edges: list[np.ndarray], glued: np.ndarray) -> np.ndarray:
     """The least position linked to each; ``glued`` marks positions linked to the next."""
     joined = np.flatnonzero(glued)
-    pairs = np.concatenate([np.array(edges, np.int64).reshape(-1, 2), np.stack([joined, joined + 1], 1)])
+    pairs = np.concatenate([*edges, np.stack([joined, joined + 1], 1)])
     root = np.arange(size)
     while True:
         low = root[pairs].min(1)
@@ -151,15 +188,15 @@ def _compare(cosine: float):
         links, glue, edges = np.zeros(len(place) + 1, np.int64), np.zeros(len(place) + 1, np.int64), []
         if within or shift:
             before = np.concatenate([[0], np.cumsum(copies[place])])
-            for (a, b), (c, d) in linked_nodes(trees[0], trees[-1], cosine):
+            for a, b, c, d in linked_nodes(trees[0], trees[-1], cosine):
                 c, d = c + shift, d + shift
-                edges.append((a, c))
+                edges.append(np.stack([a, c], 1))
                 for begin, end, count in ((a, b, before[d] - before[c]), (c, d, before[b] - before[a]))[: 1 if within else 2]:
-                    links[begin] += count
-                    links[end] -= count
+                    np.add.at(links, begin, count)
+                    np.add.at(links, end, -count)
                 for begin, end in ((a, b), (c, d)):
-                    glue[begin] += 1
-                    glue[end - 1] -= 1
+                    np.add.at(glue, begin, 1)
+                    np.add.at(glue, end - 1, -1)
         links = np.cumsum(links)[:-1] - (copies[place] if within else 0)
         root = _components(len(place), edges, np.cumsum(glue)[:-1] > 0)
         found = np.flatnonzero((links > 0) | (root != np.arange(len(place))))

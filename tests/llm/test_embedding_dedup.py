@@ -55,8 +55,8 @@ def test_copies_are_linked_as_wholes():
     for n in (500, 2000):
         tree = CoverTree(unit(np.ones(16) + draw.normal(scale=0.01, size=(n, 16))))
         ranges = list(linked_nodes(tree, tree, 0.93))
-        assert sum((b - a) * (d - c) for (a, b), (c, d) in ranges) == n * n
-        looked.append(len(ranges))
+        assert sum(((b - a) * (d - c)).sum() for a, b, c, d in ranges) == n * n
+        looked.append(sum(len(a) for a, *_ in ranges))
     assert looked[1] <= 4 * looked[0]
 
 
