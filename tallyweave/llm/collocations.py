@@ -32,7 +32,9 @@ from tallyweave.llm.workers import ship_package
 LONGEST = 4
 TABLE_BITS, PAGE_BITS = 25, 16
 # Bytes of text whose words are sorted together.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
+# Phrases whose counts a task adds up before it sends them on.
+HELD_PHRASES = 500_000
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 WORD, BLANK, END = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -143,34 +145,43 @@ def _merge_pages(least: int):
 def _count_phrases(often: Broadcast):
     """Counts a block's phrases of one word and more, and all its words under the empty phrase."""
 
+    def send(held: dict[str, dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
+        for language, counts in held.items():
+            columns = pa.array([language] * len(counts), pa.string()), pa.array(counts, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())
+            yield pa.RecordBatch.from_arrays(list(columns), names=["lang", "phrase", "n"])
+        held.clear()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         promising = np.unpackbits(np.frombuffer(often.value, np.uint8)).view(bool)
+        held: dict[str, dict[bytes, int]] = {}
         for block in _blocks(batches):
             suffixes, hashes = Suffixes(*block), None
+            counts = held.setdefault(block[0], {})
             pointers, partition = np.arange(len(suffixes.words)), np.uint64(0)
-            phrases, counts = [b""], [len(pointers)]
+            counts[b""] = counts.get(b"", 0) + len(pointers)
             ranks = np.unique(suffixes.words, return_inverse=True)[1].astype(np.uint64)
+            shorter = np.ones(len(pointers) + 1, bool)
             for depth in range(LONGEST):
                 hashes = suffixes.deeper(pointers, hashes, depth)
-                stay = promising[_place(hashes)]
+                # A phrase is no more frequent than what is left without its first or its last word.
+                stay = promising[_place(hashes)] & shorter[pointers + (depth > 0)]
                 pointers, hashes = pointers[stay], hashes[stay]
                 keys = ranks[pointers + depth] | ((partition if depth == 0 else partition[stay]) << np.uint64(32))
                 order = np.argsort(keys)
                 pointers, hashes, keys = pointers[order], hashes[order], keys[order]
                 new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
                 firsts = np.flatnonzero(new)
-                phrases += [suffixes.phrase(p, depth) for p in pointers[firsts]]
-                counts += np.diff(np.append(firsts, len(keys))).tolist()
+                for pointer, size in zip(pointers[firsts].tolist(), np.diff(np.append(firsts, len(keys))).tolist()):
+                    phrase = suffixes.phrase(pointer, depth)
+                    counts[phrase] = counts.get(phrase, 0) + size
+                shorter = np.zeros_like(shorter)
+                shorter[pointers] = True
                 further = suffixes.left[pointers] > depth + 1
                 pointers, hashes = pointers[further], hashes[further]
                 partition = np.cumsum(new)[further].astype(np.uint64)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "lang": pa.array([block[0]] * len(phrases), pa.string()),
-                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                    "n": pa.array(counts, pa.int64()),
-                }
-            )
+            if sum(map(len, held.values())) > HELD_PHRASES:
+                yield from send(held)
+        yield from send(held)
 
     return count
 
