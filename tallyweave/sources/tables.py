@@ -89,10 +89,14 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return read_parquet_or_empty(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a parquet folder, or an empty table of ``schema`` when the folder is missing."""
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+    """Read a parquet folder, or an empty table of ``schema`` when the folder is missing.
+
+    With ``base``, folder names between it and ``path`` are read as columns.
+    """
+    reader = spark.read.schema(schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (reader.option("basePath", base) if base else reader).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)

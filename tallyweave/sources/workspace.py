@@ -5,9 +5,11 @@ file system::
 
     landing/spark_batch=N/through_batch=B/   records landed by micro-batch N
     deltas/spark_batch=N/through_batch=B/    per (micro-batch, key) increments of N
-    master/first_cycle=F/    records promoted by the run starting at cycle F, with their cycle
+    known/<stream>/hour=H/spark_batch=N/     ids of the messages that a stream has stored
+    signals/spark_batch=N/   cuts named by completion signals, as followed while running
+    master/first_cycle=F/cycle=C/    records of cycle C, promoted by the run starting at cycle F
     batch_view/cycle=C/      batch view version C
-    batch_log/               one row per published version (the commit point)
+    batch_log/               what was done at each cycle (the commit point)
     rejects/                 archive lines that could not be parsed
     checkpoint/<stream>/     Structured Streaming checkpoints
     export/                  the serving-store export
@@ -88,6 +90,13 @@ class Workspace:
     def export(self) -> str:
         return self.path("export")
 
+    @property
+    def signals(self) -> str:
+        return self.path("signals")
+
+    def known(self, stream: str) -> str:
+        return self.path("known", stream)
+
     def checkpoint(self, stream: str) -> str:
         return self.path("checkpoint", stream)
 

@@ -17,6 +17,10 @@ landing files of one micro-batch can be small; promotion compacts them, since
 its scan packs small files into full-size splits before writing the master.  The
 checkpoint records what was read, so a restart resumes where the last run
 stopped without clearing anything.
+
+Which messages have been stored is kept in an index of their ids by hour of
+arrival.  A micro-batch reads and writes only the hours of its own messages, so
+its cost does not grow with the number of earlier ones.
 """
 
 from __future__ import annotations
@@ -53,6 +57,16 @@ DELTA_SCHEMA = StructType([
     StructField("through_batch", LongType()),
 ])
 
+KNOWN_SCHEMA = StructType([
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("hour", LongType()),
+    StructField("spark_batch", LongType()),
+])
+# Micro-batches whose message ids share a folder of the index: an hour of 5 seconds each.
+HOUR_BATCHES = 720
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "batch_id", "key", "value"]
 
 
@@ -82,12 +96,13 @@ class IngestStream:
 
     def write_micro_batch(self, batch: DataFrame, spark_batch: int) -> None:
         """Land the micro-batch's records and write its increments, replacing any earlier attempt."""
-        earlier = read_landing(batch.sparkSession, self.workspace)
-        new = first_deliveries(batch, earlier, spark_batch).persist(StorageLevel.MEMORY_AND_DISK)
+        known = self.workspace.known(self.name)
+        new = first_deliveries(batch, known, spark_batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             newest = new.agg(F.max("batch_id")).first()[0]
             if newest is None:
                 return
+            remember(new, known, spark_batch)
             through = F.lit(newest).cast("bigint").alias("through_batch")
             for rows, root in (
                 (new, self.workspace.landing),
@@ -124,21 +139,32 @@ class IngestStream:
         return query.recentProgress
 
 
-def first_deliveries(batch: DataFrame, earlier: DataFrame, spark_batch: int) -> DataFrame:
-    """The messages of ``batch``, each once, that no earlier Spark batch has stored in ``earlier``.
+def first_deliveries(batch: DataFrame, known: str, spark_batch: int) -> DataFrame:
+    """The messages of ``batch``, each once, that no earlier Spark batch has put in the index ``known``.
 
-    Copies of a message share its arrival time, so only stored rows of the same
-    micro-batches are read.  Output of this Spark batch or later ones is ignored,
+    Copies of a message share its arrival time, so only the hours of the batch's
+    own messages are read.  Entries of this Spark batch or later ones are ignored,
     which lets a replayed batch write the same rows again.
     """
-    span = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+    hours = [str(r[0]) for r in batch.select(_hour()).distinct().collect()]
     batch = batch.distinct()
-    if span[0] is None:
+    if not hours:
         return batch
-    known = earlier.where((F.col("spark_batch") < spark_batch) & F.col("batch_id").between(*span))
-    if "through_batch" in earlier.columns:
-        known = known.where(F.col("through_batch") >= span[0])
-    return batch.join(known.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    # Hours that are not there yet match nothing.
+    folder = f"{known}/hour={hours[0] if len(hours) == 1 else '{' + ','.join(hours) + '}'}"
+    stored = read_parquet_or_empty(batch.sparkSession, folder, KNOWN_SCHEMA, base=known)
+    return batch.join(stored.where(F.col("spark_batch") < spark_batch).select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+
+
+def remember(new: DataFrame, known: str, spark_batch: int) -> None:
+    """Add the messages' ids to the index, replacing what an earlier attempt of the batch has added."""
+    ids = new.select(*MESSAGE_ID, _hour(), F.lit(spark_batch).cast("bigint").alias("spark_batch"))
+    writer = ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("hour", "spark_batch").parquet(known)
+
+
+def _hour():
+    return F.floor(F.col("batch_id") / F.lit(HOUR_BATCHES)).cast("bigint").alias("hour")
 
 
 def after_cut(rows: DataFrame, after_batch: int | None, landed: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -11,7 +12,7 @@ from tallyweave.operators.records import MESSAGE_ID, subscribed
 from tallyweave.sources.streams import message_table_stream, parse_subscription
 from tallyweave.sources.tables import read_parquet_or_empty, table_path
 from tallyweave.sources.workspace import Workspace
-from tallyweave.streaming.ingest import RECORD_COLUMNS, IngestStream, first_deliveries, read_deltas, read_landing
+from tallyweave.streaming.ingest import RECORD_COLUMNS, IngestStream, first_deliveries, read_deltas, read_landing, remember
 
 # The subscription of the source report: a topic named twice is read once.
 SOURCE_SUBSCRIPTION = "word_tally,page_hits,sensor_ticks,word_tally"
@@ -38,14 +39,18 @@ def mirror_messages(messages: DataFrame, topics: list[str], workspace: Workspace
     Each Spark batch overwrites its own folder and leaves out what earlier ones
     stored, so a restart neither skips nor repeats messages.
     """
-    spark, sink = messages.sparkSession, workspace.output("messages")
+    spark, sink, known = messages.sparkSession, workspace.output("messages"), workspace.known("source")
     out = subscribed(messages, topics).select(
         *MESSAGE_ID, "key", "value", micro_batch_id(F.col("arrival_ts")).alias("batch_id")
     )
 
     def store(batch: DataFrame, spark_batch: int) -> None:
-        earlier = read_parquet_or_empty(batch.sparkSession, sink, SOURCE_SCHEMA)
-        first_deliveries(batch, earlier, spark_batch).write.mode("overwrite").parquet(f"{sink}/spark_batch={spark_batch}")
+        new = first_deliveries(batch, known, spark_batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            remember(new, known, spark_batch)
+            new.write.mode("overwrite").parquet(f"{sink}/spark_batch={spark_batch}")
+        finally:
+            new.unpersist()
 
     writer = out.writeStream.foreachBatch(store).option("checkpointLocation", workspace.checkpoint("source"))
     writer.trigger(availableNow=True).start().awaitTermination()

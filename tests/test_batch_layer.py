@@ -154,5 +154,19 @@ def test_catching_up_logs_every_cycle(spark, scratch):
     land(spark, ws, [("word_tally", 0, 1, 1, "a", "1")])
     layer = BatchLayer(spark, ws, spark.createDataFrame([], ARCHIVE_LINES), signal_cycles(signals(spark, [2, 5, 7])))
     layer.run_cycles()
-    logged = sorted((r["status"], r["cycle"], r["cut_batch_id"]) for r in layer.log().collect())
-    assert logged == [(s, c, cut) for s in ("promoted", "published") for c, cut in ((1, 2), (2, 5), (3, 7))]
+    logged = sorted((r["status"], r["cycle"], r["cut_batch_id"], r["version"]) for r in layer.log().collect())
+    promoted = [("promoted", c, cut, None) for c, cut in ((1, 2), (2, 5), (3, 7))]
+    assert logged == [("covered", 1, 2, 3), ("covered", 2, 5, 3)] + promoted + [("published", 3, 7, 3)]
+
+
+def test_published_versions_can_be_read_and_the_master_lies_by_cycle(spark, scratch):
+    ws = Workspace(scratch)
+    land(spark, ws, [("word_tally", 0, b, b, "k", "1") for b in range(1, 9)])
+    layer = BatchLayer(spark, ws, spark.createDataFrame([], ARCHIVE_LINES), signal_cycles(signals(spark, [2, 3, 5, 7])))
+    layer.run_cycles(2)
+    layer.run_cycles(4)
+    versions = [r["cycle"] for r in layer.log().where("status = 'published'").orderBy("cycle").collect()]
+    assert versions == [2, 4]
+    assert [totals(layer.read_version((c,))) for c in versions] == [{"k": 3}, {"k": 7}]
+    assert layer.version_before(7)[:2] == (2, 3) and layer.version_before(3) is None
+    assert sorted(f.rsplit("/", 2)[-2] for r in [layer.master()] for f in r.inputFiles()) == [f"cycle={c}" for c in (1, 2, 3, 4)]

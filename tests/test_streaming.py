@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyweave.operators.records import sum_by_key, to_records
 from tallyweave.sources.streams import message_file_stream, parse_subscription
 from tallyweave.sources.workspace import Workspace
-from tallyweave.streaming.ingest import IngestStream, read_deltas, read_landing
+from tallyweave.streaming.ingest import IngestStream, first_deliveries, read_deltas, read_landing, remember
 from tallyweave.streaming.jobs import mirror_messages
 from tests.builders import messages
 
@@ -135,3 +135,16 @@ def test_many_copies_of_a_message_count_once(spark, scratch):
     hot = [("word_tally", 0, 1, 0, "hot", "5")] * 600
     IngestStream(ws).write_micro_batch(to_records(messages(spark, hot)), 0)
     assert totals(read_deltas(spark, ws)) == {"hot": 5}
+
+
+def test_a_trigger_reads_only_the_hours_of_its_own_messages(spark, scratch):
+    """Thousands of earlier triggers of other hours are not even listed."""
+    known = f"{scratch}/known"
+    for number in range(3000):
+        os.makedirs(f"{known}/hour={number}/spark_batch={number}")
+    batch = to_records(messages(spark, [("word_tally", 0, 1, 5000 * 720, "a", "1"), ("word_tally", 0, 2, 5001 * 720, "a", "1")]))
+    remember(batch, known, 3000)
+    again = first_deliveries(batch, known, 3001)
+    assert again.count() == 0
+    assert sorted(f.split("/hour=")[1].split("/")[0] for f in again.inputFiles()) == ["5000", "5001"]
+    assert first_deliveries(batch, known, 3000).count() == 2
