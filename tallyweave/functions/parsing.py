@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +66,24 @@ def _archive_ok(fields: Column) -> Column:
     return (F.size(fields) == 2) & strict_int(F.get(fields, 1)).isNotNull()
 
 
+def caseless(text: Column) -> Column:
+    """``text`` in a form that is equal for canonical caseless matches, as Unicode defines them.
+
+    Decomposed, case-folded in full and decomposed again: 'Straße' gives what
+    'STRASSE' gives, and composed accents what decomposed ones give.  Spark has
+    no such folding, so the texts pass through Python in Arrow batches; use it
+    on distinct values.
+    """
+
+    def fold(texts: pd.Series) -> pd.Series:
+        def one(word: str | None) -> str | None:
+            return None if word is None else normalize("NFD", normalize("NFD", word).casefold())
+
+        return texts.map(one)
+
+    return F.pandas_udf(fold, "string")(text)
+
+
 def tuple_line(key: Column, value: Column) -> Column:
     """The archive text form '(key,value)' with no quoting or escaping."""
     return F.concat(F.lit("("), key, F.lit(","), value.cast("string"), F.lit(")"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.parsing import archive_fields, archive_key, archive_value, tuple_line
+from tallyweave.functions.parsing import STRICT_INTEGER_PATTERN, archive_fields, archive_key, archive_value, tuple_line
 from tallyweave.operators.sizing import broadcast_if_small
 from tallyweave.sources.workspace import context_checkpoint_dir
 
@@ -30,12 +30,12 @@ def parse_lines(archive: DataFrame) -> DataFrame:
     return parsed.withColumn("rejected", F.col("value").isNull())
 
 
-def accepted_lines(archive: DataFrame, zones: Iterable[str] | None = None) -> DataFrame:
-    """``key, value`` of every line that parses, in the given zones (all by default)."""
+def accepted_lines(archive: DataFrame, zones: Iterable[str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """``key, value`` and the columns ``keep`` of every line that parses, in the given zones (all by default)."""
     if zones is not None:
         archive = archive.where(F.col("zone").isin(list(zones)))
     fields = archive_fields(F.col("line"))
-    return archive.select(archive_key(fields).alias("key"), archive_value(fields).alias("value")).where(
+    return archive.select(archive_key(fields).alias("key"), archive_value(fields).alias("value"), *keep).where(
         F.col("value").isNotNull()
     )
 
@@ -156,3 +156,36 @@ def duplicate_directories(archive: DataFrame) -> DataFrame:
     return confirmed.join(candidates, ["zone", "dir_name"]).select(
         "zone", "dir_name", F.col("lead_dir").alias("copy_of"), "line_rows"
     )
+
+
+# Two real-time views that archived one micro-batch wrote it within this many milliseconds.
+COPY_SPAN_MS = 5000
+
+
+def copied_directories(archive: DataFrame, span: int = COPY_SPAN_MS) -> DataFrame:
+    """``zone, dir_name`` of directories that repeat one written less than ``span`` milliseconds before.
+
+    Directories are alike when their files, line numbers and lines are; sums of
+    SHA-256 pieces over the lines, with their number, tell that without ordering
+    them.  Names are write times.  Alike directories are grouped by time steps of
+    ``span``: an earlier one within reach lies in the same step or is the last
+    of the step before, so a group is never ordered or paired, however large.
+    """
+    digest = F.sha2(F.to_json(F.struct("file_name", "line_no", "line")), 256)
+    pieces = [F.sum(F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("bigint")).alias(f"d{i}") for i in range(4)]
+    content = ["n", *[f"d{i}" for i in range(4)]]
+    dirs = archive.groupBy("zone", "dir_name").agg(F.count(F.lit(1)).alias("n"), *pieces)
+    at = F.when(F.col("dir_name").rlike(STRICT_INTEGER_PATTERN), F.col("dir_name").try_cast("bigint"))
+    dirs = dirs.withColumn("at", at).where("at is not null").withColumn("step", F.floor(F.col("at") / F.lit(span)))
+    steps = dirs.groupBy(*content, "step").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    before = steps.select(*content, (F.col("step") + 1).alias("step"), F.col("last").alias("last_before"))
+    near = steps.select(*content, "step", "first").join(before, [*content, "step"], "left")
+    repeats = (F.col("first") < F.col("at")) | (F.col("at") - F.col("last_before") < span)
+    return dirs.join(near, [*content, "step"]).where(repeats).select("zone", "dir_name")
+
+
+def mark_copies(archive: DataFrame, span: int = COPY_SPAN_MS) -> DataFrame:
+    """Every archive line with ``copied``: whether it lies in a repeated directory."""
+    copies = copied_directories(archive, span).withColumn("copied", F.lit(True))
+    marked = archive.join(copies, ["zone", "dir_name"], "left")
+    return marked.select(*archive.columns, F.coalesce("copied", F.lit(False)).alias("copied"))

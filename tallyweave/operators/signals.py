@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.parsing import micro_batch_id
 from tallyweave.model import DEFAULT_CLOCK, MicroBatchClock
 from tallyweave.operators.sizing import broadcast_if_small
+from tallyweave.sources.workspace import context_checkpoint_dir
 
 
 # Micro-batch ids per numbering block: one day of 5-second micro-batches.
@@ -58,15 +59,12 @@ def signal_cycles(signals: DataFrame, clock: MicroBatchClock = DEFAULT_CLOCK) ->
         F.count(F.lit(1)).alias("signal_rows"),
         F.min("arrival_ts").alias("first_signal_ts"),
     )
-    # Small (one row per signal micro-batch) and used several times per report: cached in at
-    # most one partition per task slot, and recomputed from the signals if a block is lost.
+    # Small (one row per signal micro-batch) and used several times per report, so it is kept in the shared
+    # checkpoint folder, in at most one file per task slot.
+    context_checkpoint_dir(signals.sparkSession)
     slots = signals.sparkSession.sparkContext.defaultParallelism
-    return (
-        number_in_order(per_batch, "cut_batch_id", "cycle")
-        .select("cycle", "cut_batch_id", "signal_rows", "first_signal_ts")
-        .coalesce(slots)
-        .cache()
-    )
+    numbered = number_in_order(per_batch, "cut_batch_id", "cycle")
+    return numbered.select("cycle", "cut_batch_id", "signal_rows", "first_signal_ts").coalesce(slots).checkpoint()
 
 
 def with_neighbour(cycles: DataFrame, step: int, column: str, alias: str, how: str = "inner") -> DataFrame:

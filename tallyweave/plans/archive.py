@@ -12,6 +12,7 @@ from tallyweave.operators.archive import (
     duplicate_directories,
     export_lines,
     key_loss,
+    mark_copies,
     master_lines,
     parse_lines,
     rejected_lines,
@@ -19,7 +20,7 @@ from tallyweave.operators.archive import (
 )
 from tallyweave.operators.records import has_key, subscribed, sum_by_key, to_records
 from tallyweave.sources.tables import ARCHIVE_LINES, read_parquet_or_empty, read_table, table_path
-from tallyweave.sources.workspace import Workspace
+from tallyweave.sources.workspace import Workspace, context_checkpoint_dir
 
 
 EXPORT_MANIFEST = "topic string, partition int, offset bigint, line string"
@@ -85,3 +86,26 @@ def text_archive_key_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = subscribed(read_table(spark, data_dir, "topic_messages"), DATA_TOPICS)
     keys = messages.where(has_key(F.col("key"))).select("key").distinct()
     return key_loss(keys)
+
+
+def archive_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the master without directories that both real-time views archived; show what the copies added.
+
+    ``out_dir`` (by default a fresh folder under the checkpoint folder) gets the
+    remaining lines of both zones as ``master`` and those of them that do not
+    parse as ``rejects``; the archive itself stays as it is.  One row per key:
+    its total with and without the copies, and the number of its copied lines.
+    """
+    root = out_dir or Workspace.fresh(spark, "archive_repair").root
+    archive = _archive(spark, data_dir)
+    context_checkpoint_dir(spark)
+    marked = mark_copies(archive).checkpoint()
+    repaired = marked.where(~F.col("copied")).select(archive.columns)
+    repaired.write.mode("overwrite").parquet(f"{root}/master")
+    rejected_lines(repaired).write.mode("overwrite").parquet(f"{root}/rejects")
+    value = F.col("value").cast("bigint")
+    return accepted_lines(marked, keep=["copied"]).groupBy("key").agg(
+        F.sum(value).alias("archived_total"),
+        F.coalesce(F.sum(F.when(~F.col("copied"), value)), F.lit(0)).alias("repaired_total"),
+        F.count_if("copied").alias("copied_lines"),
+    )

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.functions.parsing import wrap_int32
+from tallyweave.functions.parsing import micro_batch_id, wrap_int32
+from tallyweave.functions.rotation import since_epoch
+from tallyweave.model import BATCH_VIEW, REAL_TIME_VIEWS
 from tallyweave.operators.archive import accepted_lines
+from tallyweave.operators.history import sums_before
 from tallyweave.operators.records import sum_by_key, to_records
-from tallyweave.operators.signals import cycle_bounds, signal_cycles
+from tallyweave.operators.signals import cycle_bounds, signal_cycles, tag_epochs
+from tallyweave.operators.store import split_requests
 from tallyweave.operators.views import rotation_windows
 from tallyweave.sources.tables import read_table
 
@@ -61,3 +65,49 @@ def layer_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
         naive.alias("naive_total"),
         (naive != F.col("merged_total")).alias("differs"),
     )
+
+
+# The archive lines' place in time: before every micro-batch.
+ARCHIVED = -(2**40)
+
+
+def lookup_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every lookup request, what the old store answered when asked against the serving merge at that time.
+
+    The batch view held the archive and the records up to the last cut, a
+    real-time view those since it was last emptied.  Both are differences of
+    prefix sums per key, taken at two micro-batches for each request; requests
+    for the same key and time share them.  Where nothing had contributed, the
+    answer is null.
+    """
+    cycles = signal_cycles(read_table(spark, data_dir, "batch_signals"))
+    requests = read_table(spark, data_dir, "lookup_requests")
+    asked = requests.select("request_id", micro_batch_id(F.col("asked_ts")).alias("batch_id")).join(split_requests(requests), "request_id")
+    s = F.col("epoch")
+    number = F.when(F.col("view") == BATCH_VIEW, s)
+    for view in REAL_TIME_VIEWS:
+        number = number.when(F.col("view") == view.name, since_epoch(s, view))
+    cuts = cycles.select(F.col("cycle").alias("number"), (F.col("cut_batch_id") + 1).alias("after"))
+    asked = tag_epochs(asked, cycles).withColumn("number", number).join(cuts, "number", "left")
+    asked = asked.withColumn("after", F.coalesce("after", F.lit(ARCHIVED + 1)))
+
+    value, one, none = F.col("value").cast("bigint"), F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    lines = accepted_lines(read_table(spark, data_dir, "archive_lines")).select(
+        "key", F.lit(ARCHIVED).alias("batch_id"), none.alias("total"), none.alias("n"), value.alias("line_total"), one.alias("line_n")
+    )
+    records = to_records(read_table(spark, data_dir, "topic_messages")).select(
+        "key", "batch_id", value.alias("total"), one.alias("n"), none.alias("line_total"), none.alias("line_n")
+    )
+    points = asked.where("key is not null").select("key", F.explode(F.array("batch_id", "after")).alias("before"))
+    sums = sums_before(lines.unionByName(records), points, ["total", "n", "line_total", "line_n"])
+    then = sums.select("key", F.col("before").alias("batch_id"), F.struct("total", "n", "line_total", "line_n").alias("then"))
+    cut = sums.select("key", F.col("before").alias("after"), F.struct("total", "n", "line_total", "line_n").alias("cut"))
+
+    def with_lines(at: str):
+        return F.when(F.col(f"{at}.n") + F.col(f"{at}.line_n") > 0, F.col(f"{at}.total") + F.col(f"{at}.line_total"))
+
+    since = F.when(F.col("then.n") > F.col("cut.n"), F.col("then.total") - F.col("cut.total"))
+    old = F.when(F.col("view") == BATCH_VIEW, with_lines("cut")).when(F.col("view").isin([v.name for v in REAL_TIME_VIEWS]), since)
+    answered = asked.join(then, ["key", "batch_id"], "left").join(cut, ["key", "after"], "left")
+    answered = answered.select("request_id", old.alias("old_answer"), with_lines("then").alias("merged_answer"))
+    return answered.withColumn("differs", ~F.col("old_answer").eqNullSafe(F.col("merged_answer")))

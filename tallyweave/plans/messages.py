@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyweave.functions.parsing import caseless
 from tallyweave.operators.records import MESSAGE_ID, keyed_messages, parsed_messages, sum_by_key, to_records
 from tallyweave.operators.signals import signal_cycles, tag_epochs
 from tallyweave.sources.tables import read_table
@@ -84,3 +85,19 @@ def hot_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_TOPIC)
     return ranked.join(F.broadcast(per_topic), "topic").select(
         "topic", "rank", "key", "records", (F.col("records") / F.col("topic_records")).alias("share"), "total"
     )
+
+
+def key_variant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that are one word in several spellings, by case or Unicode form, with their combined total.
+
+    Records are summed per key first, so only distinct keys are folded.  A group
+    is named by the key with the largest total of its own, of equals the first.
+    """
+    totals = batch_sum_by_key(spark, data_dir)
+    plain = F.octet_length("key") == F.length("key")
+    folded = totals.where(plain).withColumn("word", F.lower("key")).unionByName(totals.where(~plain).withColumn("word", caseless(F.col("key"))))
+    main = F.min(F.struct((-F.col("total").cast("decimal(20, 0)")).alias("falling"), "key", "total")).alias("main")
+    groups = folded.groupBy("word").agg(F.count(F.lit(1)).alias("variants"), main, F.sum("total").alias("total"))
+    return groups.where("variants > 1").select(
+        F.col("main.key").alias("main_key"), "variants", F.col("main.total").alias("main_total"), "total"
+    )

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.plans.archive import (
     archive_duplicate_dirs,
+    archive_repair,
     archive_sum_by_key,
     master_scan,
     text_archive_key_loss,
     tuple_text_export,
     tuple_text_import,
 )
-from tallyweave.plans.audits import batch_overflow_audit, layer_consistency_check
-from tallyweave.plans.batch_layer import batch_layer_cycle, batch_view_publish, landing_promote
+from tallyweave.plans.audits import batch_overflow_audit, layer_consistency_check, lookup_answer_audit
+from tallyweave.plans.batch_layer import batch_layer_cycle, batch_view_publish, landing_promote, serving_as_of
 from tallyweave.plans.cycles import cycle_log_from_signals, cycle_promotion_stats, view_state_timeline
 from tallyweave.plans.launches import app_entry_args
 from tallyweave.plans.messages import (
     batch_sum_by_key,
     filter_nonempty_key,
     hot_keys,
+    key_variant_totals,
     late_arrival_profile,
     parse_value_default,
     signal_epoch_tag,
@@ -35,8 +37,10 @@ from tallyweave.plans.views import (
     view_lookup,
     view_prefix_scan,
 )
-from tallyweave.streaming.app import layered_app, serving_merge, speed_layer_job, store_export
+from tallyweave.streaming.app import layered_app, live_signal_cycles, serving_merge, speed_layer_job, store_export
+from tallyweave.streaming.backfill import outage_backfill
 from tallyweave.streaming.jobs import kv_stream_source, landing_append, micro_batch_deltas, speed_running_sum
+from tallyweave.streaming.quarantine import ingest_quarantine
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -50,5 +54,7 @@ REPORTS: dict[str, Report] = {
         tuple_text_import, tuple_text_export, archive_sum_by_key, archive_duplicate_dirs, text_archive_key_loss,
         batch_overflow_audit, layer_consistency_check, app_entry_args, store_dump_import, view_prefix_scan,
         view_key_namespace, view_lookup, store_export, late_arrival_profile, hot_keys,
+        live_signal_cycles, lookup_answer_audit, outage_backfill, archive_repair, key_variant_totals, serving_as_of,
+        ingest_quarantine,
     )
 }

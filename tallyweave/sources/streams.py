@@ -15,8 +15,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyweave.sources.tables import TOPIC_MESSAGES
+from tallyweave.sources.tables import BATCH_SIGNALS, TOPIC_MESSAGES
 
 
 def parse_subscription(topics: str) -> list[str]:
@@ -38,6 +39,7 @@ def message_file_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType = TOPIC_MESSAGES,
 ) -> DataFrame:
     """Messages from Parquet files in ``folder``, each file read once.
 
@@ -45,7 +47,7 @@ def message_file_stream(
     others).  The stream's checkpoint remembers which files were read, so a
     restart reads only files that are new.
     """
-    reader = spark.readStream.schema(TOPIC_MESSAGES)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -55,7 +57,9 @@ def message_file_stream(
     return reader.parquet(folder)
 
 
-def message_table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_table_stream(
+    spark: SparkSession, table: str, max_files_per_trigger: int | None = None, schema: StructType = TOPIC_MESSAGES
+) -> DataFrame:
     """Messages of the table stored at ``table``, as a stream.
 
     A table is normally a folder of Parquet part files, streamed as it is; a
@@ -65,8 +69,13 @@ def message_table_stream(spark: SparkSession, table: str, max_files_per_trigger:
     local = table[len("file:"):] if table.startswith("file:") else table
     if "://" not in local and os.path.isfile(local):
         folder, name = os.path.split(local)
-        return message_file_stream(spark, folder, name, max_files_per_trigger)
-    return message_file_stream(spark, table, None, max_files_per_trigger)
+        return message_file_stream(spark, folder, name, max_files_per_trigger, schema)
+    return message_file_stream(spark, table, None, max_files_per_trigger, schema)
+
+
+def signal_table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Completion signals of the control topic stored at ``table``, as a stream."""
+    return message_table_stream(spark, table, max_files_per_trigger, BATCH_SIGNALS)
 
 
 def kafka_message_stream(

@@ -6,6 +6,9 @@ optional input can be replaced by an empty table of the right shape.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -96,8 +99,24 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType, ba
     """
     reader = spark.read.schema(schema)
     try:
-        return (reader.option("basePath", base) if base else reader).parquet(path)
+        with _listing_by_slots(spark):
+            return (reader.option("basePath", base) if base else reader).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+
+
+# Tasks that list a table's folders when there are many; by default each folder gets its own.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def _listing_by_slots(spark: SparkSession) -> Iterator[None]:
+    """While a table is opened, let no more tasks list its folders than run at once."""
+    before = spark.conf.get(LISTING_TASKS, None)
+    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS) if before is None else spark.conf.set(LISTING_TASKS, before)

@@ -6,6 +6,7 @@ file system::
     landing/spark_batch=N/through_batch=B/   records landed by micro-batch N
     deltas/spark_batch=N/through_batch=B/    per (micro-batch, key) increments of N
     known/<stream>/hour=H/spark_batch=N/     ids of the messages that a stream has stored
+    quarantine/spark_batch=N/                messages of N without a key or a valid value
     signals/spark_batch=N/   cuts named by completion signals, as followed while running
     master/first_cycle=F/cycle=C/    records of cycle C, promoted by the run starting at cycle F
     batch_view/cycle=C/      batch view version C
@@ -90,6 +91,10 @@ class Workspace:
     def export(self) -> str:
         return self.path("export")
 
+    @property
+    def quarantine(self) -> str:
+        return self.path("quarantine")
+
     @property
     def signals(self) -> str:
         return self.path("signals")

@@ -9,12 +9,16 @@ from tests.support import compare
 STATEMENTS = oracle_statements()
 
 
+# SQL has no full case folding; tests/test_key_variants.py compares this report with plain Python.
+WITHOUT_STATEMENT = {"key_variant_totals"}
+
+
 def test_every_report_has_a_statement():
-    assert set(STATEMENTS) == set(REPORTS)
+    assert set(STATEMENTS) == set(REPORTS) - WITHOUT_STATEMENT
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_report_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     ok, note = compare(REPORTS[name](spark, data_dir), data_dir, STATEMENTS[name])
