@@ -9,7 +9,6 @@ from tallyweave.model import BATCH_VIEW, REAL_TIME_VIEWS
 from tallyweave.operators.archive import MASTER_ZONE, accepted_lines
 from tallyweave.operators.records import to_records
 from tallyweave.operators.signals import cuts_of, cycle_bounds, signal_cycles
-from tallyweave.operators.sizing import broadcast_if_small
 from tallyweave.operators.store import (
     import_store_dump,
     lookup,
@@ -74,14 +73,13 @@ def view_key_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every '<view>::<key>' read in one job; absent keys give null.
 
-    Only requested keys are summed: a semi join (broadcast when the requested
-    key set is small) drops every other contribution before the shuffle.
+    Only requested keys are summed: a semi join drops every other contribution
+    before the totals are shuffled.
     """
     requests = read_table(spark, data_dir, "lookup_requests")
-    keys, n_keys = requested_keys(requests)
-    contributions = restrict_to_keys(_namespace_contributions(spark, data_dir), keys, n_keys)
+    contributions = restrict_to_keys(_namespace_contributions(spark, data_dir), requested_keys(requests))
     views = sum_views(contributions, _namespace_views())
-    return lookup(requests, broadcast_if_small(views, 3 * n_keys))
+    return lookup(requests, views)
 
 
 def view_prefix_scan(spark: SparkSession, data_dir: str, view: str = "RTView1") -> DataFrame:

@@ -37,10 +37,11 @@ from tallyweave.plans.views import (
     view_lookup,
     view_prefix_scan,
 )
-from tallyweave.streaming.app import layered_app, live_signal_cycles, serving_merge, speed_layer_job, store_export
+from tallyweave.streaming.app import live_signal_cycles
 from tallyweave.streaming.backfill import outage_backfill
 from tallyweave.streaming.jobs import kv_stream_source, landing_append, micro_batch_deltas, speed_running_sum
 from tallyweave.streaming.quarantine import ingest_quarantine
+from tallyweave.streaming.replay import layered_app, restart_resume, serving_merge, speed_layer_job, store_export
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -50,7 +51,7 @@ REPORTS: dict[str, Report] = {
         filter_nonempty_key, parse_value_default, kv_stream_source, landing_append, micro_batch_deltas,
         speed_running_sum, batch_sum_by_key, signal_epoch_tag, cycle_log_from_signals, cycle_promotion_stats,
         view_state_timeline, speed_view_fanout, speed_view_reset, speed_view_rotation, speed_layer_job,
-        landing_promote, batch_view_publish, batch_layer_cycle, layered_app, serving_merge, master_scan,
+        restart_resume, landing_promote, batch_view_publish, batch_layer_cycle, layered_app, serving_merge, master_scan,
         tuple_text_import, tuple_text_export, archive_sum_by_key, archive_duplicate_dirs, text_archive_key_loss,
         batch_overflow_audit, layer_consistency_check, app_entry_args, store_dump_import, view_prefix_scan,
         view_key_namespace, view_lookup, store_export, late_arrival_profile, hot_keys,
