@@ -6,8 +6,12 @@ are similar enough agree on at least ``MATCHES`` coordinates, so they meet under
 one of each set's rarest pairs; the frequent rest is skipped.  Under each pair
 the sets are compared with a leader instead of with one another: a set that is
 linked to the leader belongs to its component, and only pairs that still hold
-several components go on with another leader.  Links are confirmed on the full
-shingle sets.
+several components go on with another leader.
+
+Most pairs are told apart by little: first by the sizes of their sets, then by
+the coordinates on which they agree and by a parity sketch, in which sets that
+differ in ``d`` shingles differ in ``d`` bits at most.  Links are confirmed on the
+full shingle sets, which are fetched for the remaining pairs alone.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from tallyweave.llm.workers import ship_package
 
 # Of 40 coordinates, sets of Jaccard similarity 0.8 agree on fewer than 21 about once in 20,000 pairs.
 COORDINATES, MATCHES = 40, 21
+# A sketch holds one bit for every value of a shingle hash's first bits: whether their number is odd.
+SKETCH_BITS = 11
 # With each round, a pair that still holds several components gets so many times more leaders.
 MORE_LEADERS = 16
 # Bytes of text hashed at a time on a worker.
@@ -95,8 +101,19 @@ def text_groups(texts: pd.Series):
         yield group
 
 
+def parity_sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each text's sketch, in words of 64 bits; the hashes are in order within a text."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    places = (owner.astype(np.int64) << SKETCH_BITS) | (hashes >> np.uint64(48 - SKETCH_BITS)).astype(np.int64)
+    firsts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]])[: len(places)])
+    odd = places[firsts[np.diff(np.append(firsts, len(places))) % 2 == 1]]
+    sketches = np.zeros((len(bounds) - 1) << (SKETCH_BITS - 6), np.uint64)
+    np.bitwise_or.at(sketches, odd >> 6, np.uint64(1) << (odd & 63).astype(np.uint64))
+    return sketches.view(np.int64).reshape(len(bounds) - 1, -1)
+
+
 def _signer(width: int):
-    @pandas_udf("n_shingles long, set_hash long, signature array<int>")
+    @pandas_udf("n_shingles long, set_hash long, signature array<int>, sketch array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows: list[tuple] = []
         for group in text_groups(texts):
@@ -111,8 +128,8 @@ def _signer(width: int):
                 for i in range(COORDINATES):
                     least = np.minimum.reduceat(spread * FACTORS[i] + SHIFTS[i], begin)
                     signatures[full, i] = mixed(least).astype(np.uint32).view(np.int32)
-            rows += zip(sizes, set_hashes.view(np.int64), signatures)
-        return pd.DataFrame(rows, columns=["n_shingles", "set_hash", "signature"])
+            rows += zip(sizes, set_hashes.view(np.int64), signatures, parity_sketches(hashes, bounds))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_hash", "signature", "sketch"])
 
     return sign
 
@@ -149,6 +166,15 @@ def _similar(percent: int):
     return similar
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether enough coordinates agree, and few enough bits of the sketches differ."""
+    agree = F.zip_with("marks_a.signature", "marks_b.signature", lambda x, y: x == y)
+    differ = F.zip_with("marks_a.sketch", "marks_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    bits = F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+    both = F.col("marks_a.n_shingles") + F.col("marks_b.n_shingles")
+    return (F.size(F.filter(agree, lambda same: same)) >= MATCHES) & (bits * (100 + percent) <= both * (100 - percent))
+
+
 def _rarest(postings: DataFrame) -> DataFrame:
     """Of each set's coordinates the rarest that can decide, and only those under which others are posted.
 
@@ -157,12 +183,12 @@ def _rarest(postings: DataFrame) -> DataFrame:
     """
     frequency = postings.groupBy("coordinate", "value").agg(F.count("*").alias("posted")).where("posted > 1")
     # Coordinates that no other set shares are the rarest; only their number matters.
-    shared = postings.join(frequency, ["coordinate", "value"]).groupBy("node").agg(
+    shared = postings.join(frequency, ["coordinate", "value"]).groupBy("node", "n_shingles").agg(
         F.array_sort(F.collect_list(F.struct("posted", "coordinate", "value"))).alias("found"), F.sum("posted").alias("weight")
     )
     rare = F.slice("found", 1, F.greatest(F.size("found") - MATCHES + 1, F.lit(0)))
-    return shared.where(F.size("found") >= MATCHES).select("node", "weight", F.explode(rare).alias("at")).select(
-        "node", "weight", "at.coordinate", "at.value"
+    return shared.where(F.size("found") >= MATCHES).select("node", "n_shingles", "weight", F.explode(rare).alias("at")).select(
+        "node", "n_shingles", "weight", "at.coordinate", "at.value"
     )
 
 
@@ -179,15 +205,19 @@ def _links(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if active.isEmpty():
             return links
         seat = F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("seat")
-        leading = active.groupBy("coordinate", "value", seat).agg(F.max(F.struct("weight", "node", "root")).alias("leader"))
-        leading = stored(leading.select("coordinate", "value", "leader.node", "leader.root"), "leaders")
-        led = leading.select("coordinate", "value", F.col("node").alias("b"), F.col("root").alias("root_b"))
-        met = active.join(led, ["coordinate", "value"]).where("root != root_b").select(F.col("node").alias("a"), "b").distinct()
-        mine = sets.select(F.col("node").alias("a"), F.col("signature").alias("signature_a"), F.col("hashes").alias("hashes_a"))
-        theirs = sets.select(F.col("node").alias("b"), "signature", "hashes")
-        agreed = F.size(F.filter(F.zip_with("signature", "signature_a", lambda x, y: x == y), lambda same: same))
-        compared = met.join(mine, "a").join(theirs, "b").where(agreed >= MATCHES)
-        new = stored(compared.where(similar("hashes", "hashes_a")).select("a", "b"), "links")
+        leading = active.groupBy("coordinate", "value", seat).agg(F.max(F.struct("weight", "node", "root", "n_shingles")).alias("leader"))
+        leading = stored(leading.select("coordinate", "value", "leader.node", "leader.root", "leader.n_shingles"), "leaders")
+        led = leading.select("coordinate", "value", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("size_b"))
+        sizes = F.least("n_shingles", "size_b") * 100 >= F.greatest("n_shingles", "size_b") * percent
+        met = active.join(led, ["coordinate", "value"]).where((F.col("root") != F.col("root_b")) & sizes)
+        likely = met.select(F.col("node").alias("a"), "b").distinct()
+        for end in ("a", "b"):
+            marks = F.struct("n_shingles", "signature", "sketch").alias(f"marks_{end}")
+            likely = likely.join(sets.select(F.col("node").alias(end), marks), end)
+        likely = stored(likely.where(_may_be_similar(percent)).select("a", "b"), "likely-links")
+        for end in ("a", "b"):
+            likely = likely.join(sets.select(F.col("node").alias(end), F.col("hashes").alias(f"hashes_{end}")), end)
+        new = stored(likely.where(similar("hashes_a", "hashes_b")).select("a", "b"), "links")
         links = links.unionByName(new)
         roots = connected_components(links)
         # A leader has met every set under its pair and is done there.
@@ -211,12 +241,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     signed = stored(signed.select("locator", "id", "signed.*"), "signatures")
     full = signed.where("n_shingles > 0")
     # Equal sets are one node, whose text is read from any one of its documents.
-    nodes = full.groupBy(F.col("set_hash").alias("node")).agg(F.min("locator").alias("locator"), F.first("signature").alias("signature"))
+    nodes = full.groupBy(F.col("set_hash").alias("node")).agg(F.min("locator").alias("locator"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")])
     nodes = stored(nodes, "shingle-sets")
-    active = stored(_rarest(nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))), "postings")
+    active = stored(_rarest(nodes.select("node", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))), "postings")
     posted = nodes.join(active.select("node").distinct(), "node", "left_semi")
     texts = located.select("locator", content.alias("content")).join(posted, "locator")
-    sets = stored(texts.select("node", "signature", _packer(width)("content").alias("hashes")), "shingle-hashes")
+    sets = stored(texts.select("node", "n_shingles", "signature", "sketch", _packer(width)("content").alias("hashes")), "shingle-hashes")
     roots = connected_components(_links(active, sets, percent))
 
     placed = full.join(roots, full["set_hash"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set_hash"))

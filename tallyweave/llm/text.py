@@ -52,12 +52,22 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def as_files(docs: DataFrame) -> DataFrame:
-    """``docs`` itself where it is a plain read of Parquet files, else a stored copy that is."""
-    try:
-        docs.select("_metadata.row_index")
-        return docs
-    except AnalysisException:
-        return stored(docs, "located")
+    """``docs`` itself where each row is one row of a Parquet file, else a stored copy of it.
+
+    Only a read with filters and projections is such a frame.  After a join, a
+    union or an ``explode``, several rows can share one file row.
+    """
+    plan = docs._jdf.queryExecution().analyzed()
+    rows_only = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    if rows_only and plan.nodeName().startswith(("Relation", "LogicalRelation")):
+        try:
+            docs.select("_metadata.row_index")
+            return docs
+        except AnalysisException:
+            pass
+    return stored(docs, "located")
 
 
 def with_locator(docs: DataFrame) -> DataFrame:

@@ -69,6 +69,22 @@ def test_exact_copies_keep_the_largest_id(docs, weak):
     assert sum(r["kept"] for r in got) == len(groups)
 
 
+def test_rows_that_share_a_file_row_are_kept_apart(spark, scratch):
+    """Passages split from stored documents, joined and united frames: nothing unique is lost."""
+    passages = [["a b c", "d e f", "a b c"], ["g h i " * 9, "a b c"], ["j k l"]]
+    spark.createDataFrame([(i, p) for i, p in enumerate(passages)], "doc_id long, parts array<string>").coalesce(1).write.parquet(f"{scratch}/docs")
+    read = spark.read.parquet(f"{scratch}/docs")
+    split = read.select("doc_id", F.explode("parts").alias("text"))
+    both = split.unionByName(split.join(read.select("doc_id"), "doc_id"))
+    items = spark.createDataFrame([(1, "j k l")], "item_id long, text string")
+    unique = sorted({t for p in passages for t in p})
+    for frame, copies in ((split, 1), (both, 2)):
+        assert sorted(r["text"] for r in drop_copies(frame).collect()) == unique
+        assert sorted(r["text"] for r in drop_near_duplicates(frame).collect()) == unique
+        clean = sorted(t for p in passages for t in p if t != "j k l")
+        assert sorted(r["text"] for r in drop_contaminated(frame, items).collect()) == sorted(clean * copies)
+
+
 def test_stages_keep_columns_and_accept_empty_tables(spark, docs, nothing):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([(1, None)], "item_id long, text string")
