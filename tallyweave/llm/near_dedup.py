@@ -16,6 +16,8 @@ full shingle sets, which are fetched for the remaining pairs alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,8 @@ from tallyweave.llm.workers import ship_package
 COORDINATES, MATCHES = 40, 21
 # A sketch holds one bit for every value of a shingle hash's first bits: whether their number is odd.
 SKETCH_BITS = 11
+# Words of a sketch folded onto itself, short enough to travel with every posting.
+FOLDED = 8
 # With each round, a pair that still holds several components gets so many times more leaders.
 MORE_LEADERS = 16
 # Bytes of text hashed at a time on a worker.
@@ -166,6 +170,22 @@ def _similar(percent: int):
     return similar
 
 
+def _folded(sketch: str) -> Column:
+    """The sketch with its words laid over one another: the parity sketch of fewer bits."""
+    words = range(2 ** (SKETCH_BITS - 6))
+    laid = [[F.get(sketch, w) for w in words if w % FOLDED == i] for i in range(FOLDED)]
+    return F.array(*[reduce(lambda x, y: x.bitwiseXOR(y), column) for column in laid])
+
+
+def _sizes_allow(percent: int) -> Column:
+    return F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent
+
+
+def _differ_little(percent: int) -> Column:
+    bits = sum((F.bit_count(F.get("folded", i).bitwiseXOR(F.get("folded_b", i))) for i in range(FOLDED)), F.lit(0))
+    return bits * (100 + percent) <= (F.col("n_shingles") + F.col("n_shingles_b")) * (100 - percent)
+
+
 def _may_be_similar(percent: int) -> Column:
     """Whether enough coordinates agree, and few enough bits of the sketches differ."""
     agree = F.zip_with("marks_a.signature", "marks_b.signature", lambda x, y: x == y)
@@ -183,12 +203,12 @@ def _rarest(postings: DataFrame) -> DataFrame:
     """
     frequency = postings.groupBy("coordinate", "value").agg(F.count("*").alias("posted")).where("posted > 1")
     # Coordinates that no other set shares are the rarest; only their number matters.
-    shared = postings.join(frequency, ["coordinate", "value"]).groupBy("node", "n_shingles").agg(
+    shared = postings.join(frequency, ["coordinate", "value"]).groupBy("node", "n_shingles", "folded").agg(
         F.array_sort(F.collect_list(F.struct("posted", "coordinate", "value"))).alias("found"), F.sum("posted").alias("weight")
     )
     rare = F.slice("found", 1, F.greatest(F.size("found") - MATCHES + 1, F.lit(0)))
-    return shared.where(F.size("found") >= MATCHES).select("node", "n_shingles", "weight", F.explode(rare).alias("at")).select(
-        "node", "n_shingles", "weight", "at.coordinate", "at.value"
+    return shared.where(F.size("found") >= MATCHES).select("node", "n_shingles", "folded", "weight", F.explode(rare).alias("at")).select(
+        "node", "n_shingles", "folded", "weight", "at.coordinate", "at.value"
     )
 
 
@@ -205,11 +225,13 @@ def _links(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if active.isEmpty():
             return links
         seat = F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("seat")
-        leading = active.groupBy("coordinate", "value", seat).agg(F.max(F.struct("weight", "node", "root", "n_shingles")).alias("leader"))
-        leading = stored(leading.select("coordinate", "value", "leader.node", "leader.root", "leader.n_shingles"), "leaders")
-        led = leading.select("coordinate", "value", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("size_b"))
-        sizes = F.least("n_shingles", "size_b") * 100 >= F.greatest("n_shingles", "size_b") * percent
-        met = active.join(led, ["coordinate", "value"]).where((F.col("root") != F.col("root_b")) & sizes)
+        leading = active.groupBy("coordinate", "value", seat).agg(F.max(F.struct("weight", "node", "root", "n_shingles", "folded")).alias("leader"))
+        leading = stored(leading.select("coordinate", "value", "leader.node", "leader.root", "leader.n_shingles", "leader.folded"), "leaders")
+        led = leading.select("coordinate", "value", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n_shingles", "folded")])
+        # The join itself passes over pairs that lie too far apart, so they are never written.
+        meeting = (active["coordinate"] == led["coordinate"]) & (active["value"] == led["value"])
+        near = (F.col("root") != F.col("root_b")) & _sizes_allow(percent) & _differ_little(percent)
+        met = active.join(led, meeting & near).select("node", F.col("node_b").alias("b"))
         likely = met.select(F.col("node").alias("a"), "b").distinct()
         for end in ("a", "b"):
             marks = F.struct("n_shingles", "signature", "sketch").alias(f"marks_{end}")
@@ -243,7 +265,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     # Equal sets are one node, whose text is read from any one of its documents.
     nodes = full.groupBy(F.col("set_hash").alias("node")).agg(F.min("locator").alias("locator"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch")])
     nodes = stored(nodes, "shingle-sets")
-    active = stored(_rarest(nodes.select("node", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))), "postings")
+    active = stored(_rarest(nodes.select("node", "n_shingles", _folded("sketch").alias("folded"), F.posexplode("signature").alias("coordinate", "value"))), "postings")
     posted = nodes.join(active.select("node").distinct(), "node", "left_semi")
     texts = located.select("locator", content.alias("content")).join(posted, "locator")
     sets = stored(texts.select("node", "n_shingles", "signature", "sketch", _packer(width)("content").alias("hashes")), "shingle-hashes")
