@@ -5,10 +5,10 @@ starts there.  Workers sort the pointers of a block of text one word deeper at a
 time: pointers with equal words form a partition, whose size is the phrase's
 count, and only partitions that can still be frequent are sorted further.
 
-Which ones can is known from a first pass that counts all phrases in a table of
-``2**TABLE_BITS`` hashed places, shared by all tasks: a phrase whose place was
-hit too rarely is itself too rare.  The table bounds what is broadcast and what
-the second pass sends on; the counts themselves are exact.
+Which ones can is known from earlier passes that count phrases, short ones first,
+in a table of ``2**TABLE_BITS`` hashed places, shared by all tasks: a phrase whose
+place was hit too rarely is itself too rare.  The table bounds what is broadcast
+and what the last pass sends on; the counts themselves are exact.
 """
 
 from __future__ import annotations
@@ -101,20 +101,30 @@ def _place(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.uint32)
 
 
-def _hit_table(least: int):
-    """Counts how often each place of the table is hit, up to ``least``."""
+def _hit_table(least: int, known: int, longest: int, often: Broadcast | None):
+    """Counts how often each place of the table is hit, up to ``least``, by phrases of more than ``known`` words.
+
+    Only phrases are counted whose parts can be frequent, as far as ``often`` tells.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(2**TABLE_BITS, np.uint8)
+        promising = np.unpackbits(np.frombuffer(often.value, np.uint8)).view(bool) if often else None
         for block in _blocks(batches):
             suffixes, hashes = Suffixes(*block), None
-            pointers = np.arange(len(suffixes.words))
-            for depth in range(LONGEST):
-                stay = suffixes.left[pointers] > depth
+            pointers, shorter = np.arange(len(suffixes.words)), np.ones(len(suffixes.words) + 1, bool)
+            for depth in range(longest):
+                stay = (suffixes.left[pointers] > depth) & shorter[pointers + (depth > 0)]
                 pointers, hashes = pointers[stay], None if hashes is None else hashes[stay]
                 hashes = suffixes.deeper(pointers, hashes, depth)
-                places, hits = np.unique(_place(hashes), return_counts=True)
-                table[places] = np.minimum(table[places] + hits, least)
+                if depth < known:
+                    stay = promising[_place(hashes)]
+                    pointers, hashes = pointers[stay], hashes[stay]
+                else:
+                    places, hits = np.unique(_place(hashes), return_counts=True)
+                    table[places] = np.minimum(table[places] + hits, least)
+                shorter = np.zeros_like(shorter)
+                shorter[pointers] = True
         for page in range(2 ** (TABLE_BITS - PAGE_BITS)):
             hits = table[page << PAGE_BITS : (page + 1) << PAGE_BITS]
             hit = np.flatnonzero(hits)
@@ -195,12 +205,14 @@ def phrase_counts(docs: DataFrame, least: int = 30, text: str = "text", lang: st
     spark = docs.sparkSession
     ship_package(spark.sparkContext)
     texts = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), text_of(docs[text]).alias("text"))
-    hits = texts.mapInArrow(_hit_table(least), "page long, places binary, hits binary")
-    bits = bytearray(2 ** (TABLE_BITS - 3))
+    bits, often = np.zeros(2 ** (TABLE_BITS - 3), np.uint8), None
     size = 2 ** (PAGE_BITS - 3)
-    for row in hits.repartition("page").mapInArrow(_merge_pages(least), "page long, often binary").collect():
-        bits[row["page"] * size : (row["page"] + 1) * size] = row["often"]
-    often = spark.sparkContext.broadcast(bytes(bits))
+    # Short phrases first: they leave few of the long ones to count, so the table does not fill up.
+    for known, longest in ((0, 2), (2, LONGEST)):
+        hits = texts.mapInArrow(_hit_table(least, known, longest, often), "page long, places binary, hits binary")
+        for row in hits.repartition("page").mapInArrow(_merge_pages(least), "page long, often binary").collect():
+            bits[row["page"] * size : (row["page"] + 1) * size] |= np.frombuffer(row["often"], np.uint8)
+        often = spark.sparkContext.broadcast(bits.tobytes())
     counted = texts.mapInArrow(_count_phrases(often), "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
