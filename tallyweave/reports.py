@@ -37,8 +37,10 @@ from tallyweave.plans.views import (
     view_lookup,
     view_prefix_scan,
 )
+from tallyweave.plans.view_changes import batch_view_changes
 from tallyweave.streaming.app import live_signal_cycles
 from tallyweave.streaming.backfill import outage_backfill
+from tallyweave.streaming.hourly import hourly_event_totals, live_heavy_hitters
 from tallyweave.streaming.jobs import kv_stream_source, landing_append, micro_batch_deltas, speed_running_sum
 from tallyweave.streaming.quarantine import ingest_quarantine
 from tallyweave.streaming.replay import layered_app, restart_resume, serving_merge, speed_layer_job, store_export
@@ -56,6 +58,6 @@ REPORTS: dict[str, Report] = {
         batch_overflow_audit, layer_consistency_check, app_entry_args, store_dump_import, view_prefix_scan,
         view_key_namespace, view_lookup, store_export, late_arrival_profile, hot_keys,
         live_signal_cycles, lookup_answer_audit, outage_backfill, archive_repair, key_variant_totals, serving_as_of,
-        ingest_quarantine,
+        ingest_quarantine, batch_view_changes, hourly_event_totals, live_heavy_hitters,
     )
 }

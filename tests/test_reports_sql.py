@@ -9,8 +9,8 @@ from tests.support import compare
 STATEMENTS = oracle_statements()
 
 
-# SQL has no full case folding; tests/test_key_variants.py compares this report with plain Python.
-WITHOUT_STATEMENT = {"key_variant_totals"}
+# SQL has no full case folding, and estimates may differ within their bounds; these reports have tests of their own.
+WITHOUT_STATEMENT = {"key_variant_totals", "live_heavy_hitters"}
 
 
 def test_every_report_has_a_statement():
