@@ -17,6 +17,7 @@ from tallyweave.plans.archive import (
 )
 from tallyweave.plans.audits import batch_overflow_audit, layer_consistency_check, lookup_answer_audit
 from tallyweave.plans.batch_layer import batch_layer_cycle, batch_view_publish, landing_promote, serving_as_of
+from tallyweave.plans.compaction import master_compaction
 from tallyweave.plans.cycles import cycle_log_from_signals, cycle_promotion_stats, view_state_timeline
 from tallyweave.plans.launches import app_entry_args
 from tallyweave.plans.messages import (
@@ -59,5 +60,6 @@ REPORTS: dict[str, Report] = {
         view_key_namespace, view_lookup, store_export, late_arrival_profile, hot_keys,
         live_signal_cycles, lookup_answer_audit, outage_backfill, archive_repair, key_variant_totals, serving_as_of,
         ingest_quarantine, batch_view_changes, hourly_event_totals, live_heavy_hitters,
+        master_compaction,
     )
 }
