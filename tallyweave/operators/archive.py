@@ -95,7 +95,7 @@ def duplicate_directories(archive: DataFrame) -> DataFrame:
     member is checked row by row against its leader only, so the answer is
     exact and no group is expanded into all its pairs.
 
-    The candidate table has one row per directory (directories are written per
+    The fingerprint table has one row per directory (directories are written per
     micro-batch, so it grows with time); it is checkpointed to the shared
     checkpoint folder so the archive is scanned once for fingerprints and once
     for the row check, which reads leaders and members in the same pass.
@@ -116,20 +116,14 @@ def duplicate_directories(archive: DataFrame) -> DataFrame:
         .where(F.col("dir_order").isNotNull())
     )
     context_checkpoint_dir(archive.sparkSession)
-    in_group = Window.partitionBy(*signature).orderBy("dir_order", "dir_name", "zone")
-    candidates = (
-        dirs.select(
-            "zone",
-            "dir_name",
-            "line_rows",
-            "dir_order",
-            F.first("dir_order").over(in_group).alias("lead_order"),
-            F.first("zone").over(in_group).alias("lead_zone"),
-            F.first("dir_name").over(in_group).alias("lead_dir"),
-        )
-        .where(F.col("dir_order") > F.col("lead_order"))
-        .drop("dir_order", "lead_order")
-        .checkpoint()
+    dirs = dirs.checkpoint()
+    # The smallest name is an aggregate, so a group of any size is never ordered; only equal numbers are.
+    placed = dirs.join(dirs.groupBy(*signature).agg(F.min("dir_order").alias("lead_order")), signature)
+    equal_names = Window.partitionBy(*signature, "dir_order").orderBy("dir_name", "zone")
+    leads = placed.where(F.col("dir_order") == F.col("lead_order")).withColumn("place", F.row_number().over(equal_names))
+    leads = leads.where("place = 1").select(*signature, F.col("zone").alias("lead_zone"), F.col("dir_name").alias("lead_dir"))
+    candidates = placed.where(F.col("dir_order") > F.col("lead_order")).join(leads, signature).select(
+        "zone", "dir_name", "line_rows", "lead_zone", "lead_dir"
     )
     n_candidates = candidates.count()
 
