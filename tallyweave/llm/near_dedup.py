@@ -36,8 +36,8 @@ SKETCH_BITS = 11
 FOLDED = 8
 # With each round, a pair that still holds several components gets so many times more leaders.
 MORE_LEADERS = 16
-# Bytes of text hashed at a time on a worker.
-GROUP_BYTES = 2_000_000
+# Bytes of text hashed at a time on a worker, which needs some 40 times as much memory.
+GROUP_BYTES = 500_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _draw = np.random.default_rng(20240229)

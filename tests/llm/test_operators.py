@@ -6,7 +6,10 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 import tiktoken
@@ -20,6 +23,7 @@ from tallyweave.llm.language_model import fit_word_model
 from tallyweave.llm.licenses import BSD_CLAUSES, TEXTS, find_licences
 from tallyweave.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallyweave.llm.sharding import shard_documents
+from tallyweave.llm.text import stored_for_now
 from tallyweave.llm.token_counts import WORD_START, TokenCounter, UnigramVocabulary
 from tallyweave.llm.toxicity import drop_toxic, fit_toxicity
 from tallyweave.llm.url_filter import judge_urls
@@ -275,3 +279,34 @@ def test_word_model_learns_from_the_whole_word_before(spark):
     model = fit_word_model(table.where("doc_id >= 20"))
     score, base = model.score(table.where("doc_id < 20")).agg(F.sum("score"), F.sum("base_score")).first()
     assert score > 0.6 * base
+
+
+def test_word_model_looks_up_rare_and_common_words_alike(spark):
+    # Most words come once or twice, and some too often to be joined.
+    rows = [(i, f"often seen rare{i // 2} words lone{i}") for i in range(40)] + [(40, None), (41, "often new words")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_word_model(table.where("doc_id <> 41"))
+    counts = Counter(word for i, text in rows if i != 41 for word in [*(text or "").split(), ""])
+    tokens, places = sum(counts.values()), sum(counts.values()) + 0.5 * (len(counts) + 1)
+    assert (model.tokens, model.words) == (tokens, len(counts))
+    scores = {r["doc_id"]: r for r in model.score(table).collect()}
+    for i, text in rows:
+        words = [*(text or "").split(), ""]
+        assert (scores[i]["n_tokens"], scores[i]["n_known"]) == (len(words), sum(w in counts for w in words))
+        assert math.isclose(scores[i]["base_score"], sum(math.log10((counts[w] + 0.5) / places) for w in words))
+    # A pair that was seen is likelier than its words alone, also where it was seen once.
+    assert all(scores[i]["score"] > scores[i]["base_score"] for i in range(40))
+
+
+def test_tables_for_now_are_removed_with_all_that_was_shuffled(spark):
+    root = Path(urlparse(spark.sparkContext.getCheckpointDir()).path, "corpus")
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for folder in manager.localDirsString() for f in Path(folder).rglob("shuffle_*")}
+    before = shuffled()
+    with stored_for_now(spark.range(1000).repartition(7), "passing") as table:
+        patience = time.monotonic() + 20
+        while shuffled() - before and time.monotonic() < patience:
+            time.sleep(0.1)
+        assert not shuffled() - before
+        assert table.count() == 1000 and list(root.glob("passing-*"))
+    assert not list(root.glob("passing-*"))
