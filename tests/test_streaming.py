@@ -148,3 +148,20 @@ def test_a_trigger_reads_only_the_hours_of_its_own_messages(spark, scratch):
     assert again.count() == 0
     assert sorted(f.split("/hour=")[1].split("/")[0] for f in again.inputFiles()) == ["5000", "5001"]
     assert first_deliveries(batch, known, 3000).count() == 2
+
+
+def test_messages_are_shuffled_once_to_find_repeats(spark, scratch):
+    known = f"{scratch}/known"
+    batch = to_records(messages(spark, [("word_tally", 0, 1, 5, "k", "1"), ("word_tally", 0, 2, 5, "k", "2")]))
+    rows = spark.createDataFrame(batch.collect(), batch.schema)
+    remember(rows.where(F.col("offset") == 1), known, 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = first_deliveries(rows.unionByName(rows), known, 1)
+        assert [r["offset"] for r in new.collect()] == [2]
+        plan = new._jdf.queryExecution().executedPlan().initialPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One exchange for the messages, one for the index.
+    assert plan.count("Exchange ") == 2
