@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tallyweave.functions.parsing import archive_fields
-from tallyweave.operators.archive import duplicate_directories, export_lines, key_loss, parse_lines, write_text_archive
+from tallyweave.operators.archive import accepted_lines, duplicate_directories, export_lines, key_loss, parse_lines, write_text_archive
 from tallyweave.operators.records import to_records
 from tests.builders import archive, messages
 
@@ -75,3 +75,12 @@ def test_import_quarantines_rejected_lines(spark, data_root, scratch):
     rejects = spark.read.parquet(f"{scratch}/rejects")
     written = {tuple(r) for r in rejects.select("zone", "dir_name", "file_name", "line_no").collect()}
     assert flagged == written and len(written) > 0
+
+
+def test_a_line_is_split_once_for_all_that_is_read_from_it(spark):
+    lines = ["(a,1)", "(b,+2),,", "c,3,4", "(,5)", "(d,x)", "(e,2147483648)", "", "((f)),-6"]
+    archive = spark.createDataFrame([("raw", i, line) for i, line in enumerate(lines)], "zone string, line_no int, line string")
+    accepted = accepted_lines(archive, ["raw"], ["line_no"])
+    assert sorted(map(tuple, accepted.collect())) == [("", 5, 3), ("a", 1, 0), ("b", 2, 1), ("f", -6, 7)]
+    # The plan may look for lines without a record before it reads the records.
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 2
