@@ -3,7 +3,15 @@
 from collections import Counter
 
 from tallyweave.functions.parsing import archive_fields
-from tallyweave.operators.archive import accepted_lines, duplicate_directories, export_lines, key_loss, parse_lines, write_text_archive
+from tallyweave.operators.archive import (
+    accepted_lines,
+    duplicate_directories,
+    export_lines,
+    key_loss,
+    parse_lines,
+    rejected_lines,
+    write_text_archive,
+)
 from tallyweave.operators.records import to_records
 from tests.builders import archive, messages
 
@@ -84,3 +92,11 @@ def test_a_line_is_split_once_for_all_that_is_read_from_it(spark):
     assert sorted(map(tuple, accepted.collect())) == [("", 5, 3), ("a", 1, 0), ("b", 2, 1), ("f", -6, 7)]
     # The plan may look for lines without a record before it reads the records.
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 2
+
+
+def test_rejected_lines_are_split_once_too(spark):
+    lines = ["(a,1)", "(b,+2),,", "c,3,4", "(,5)", "(d,x)", "(e,2147483648)", "", None]
+    rows = [("raw", "7", "part-0", i, line) for i, line in enumerate(lines)]
+    rejected = rejected_lines(spark.createDataFrame(rows, "zone string, dir_name string, file_name string, line_no int, line string"))
+    assert {r["line_no"]: r["line"] for r in rejected.collect()} == {i: lines[i] for i in (2, 4, 5, 6, 7)}
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
