@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from tallyweave.llm.text import text_of
-from tallyweave.llm.workers import ship_package
+from tallyweave.llm.workers import bound_batches, ship_package
 
 # How the public rank files' authors split text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -218,6 +218,7 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, rank_file: str):
         ship_package(spark.sparkContext)
+        bound_batches(spark)
         # As large as the vocabulary file, whatever the data.
         shared = spark.sparkContext.broadcast(Vocabulary.load(rank_file))
         self._encode = arrow_udf(_encoder(shared), ArrayType(IntegerType(), False))

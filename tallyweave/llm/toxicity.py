@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tallyweave.llm.text import stored, text_of
-from tallyweave.llm.workers import ship_package
+from tallyweave.llm.workers import bound_batches, ship_package
 
 FEATURES = ("toxic_share", "toxic_words", "toxic_kinds", "near_person", "capitals", "punctuation", "obfuscated")
 
@@ -171,6 +171,7 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     ship_package(spark.sparkContext)
+    bound_batches(spark)
     marked = labels.select(labels[key].alias("id"), labels[label].cast("int").alias("label")).where("label in (0, 1)").distinct()
     labelled = marked.count()
     keep = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_examples / max(labelled, 1)))
