@@ -31,7 +31,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tallyweave.llm.near_dedup import BASE, mixed, text_groups, word_hashes
 from tallyweave.llm.text import stored, stored_for_now, text_of
-from tallyweave.llm.workers import ship_package
+from tallyweave.llm.workers import bound_batches, ship_package
 
 STRENGTH = 1.0
 END = 0
@@ -242,6 +242,7 @@ def fit_word_model(docs: DataFrame, sweeps: int = 3, text: str = "text") -> Word
     documents all words are equally unknown.
     """
     ship_package(docs.sparkSession.sparkContext)
+    bound_batches(docs.sparkSession)
     # Pairs of one context stay together, which lets them be sent and stored in little room.
     followers = docs.select(text_of(docs[text]).alias("text")).mapInArrow(_pairs_by_context, "context long, part long, words array<long>")
     followers = followers.repartition("context", "part").select("context", "part", F.explode("words").alias("word"))

@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 
+from tallyweave.llm.language_model import fit_word_model
 from tallyweave.llm.toxicity import fit_toxicity
 from tallyweave.llm.workers import BATCH_BYTES, BATCH_SIZE
 
@@ -30,3 +31,9 @@ def test_a_limit_of_the_session_is_kept(spark):
     session.conf.set(BATCH_SIZE, "2000000")
     fit_toxicity(long_texts(session), session.createDataFrame([], "doc_id long, toxic int"))
     assert session.conf.get(BATCH_SIZE) == "2000000"
+
+
+def test_word_model_takes_long_texts_in_small_batches(spark):
+    docs = long_texts(spark.newSession())
+    fit_word_model(docs, sweeps=1)
+    assert largest_batch(docs) <= BATCH_BYTES + 1_000_000
