@@ -8,8 +8,9 @@ and seats and the parent's probabilities are averaged over sweeps.
 
 A pair of context and word seen once always takes one table, so only the others
 are seated.  Restaurants and seats are tables with a row per word and per pair,
-so neither the corpus nor its vocabulary has to fit one machine; common words and
-pairs, whose number is bounded, are sent to all tasks, and the others are joined.
+so neither the corpus nor its vocabulary has to fit one machine.  To score texts,
+common words and pairs, whose number is bounded, are sent to all tasks, and the
+others are joined.
 
 A text's score is a sum over its words and pairs.  Every word of a text is also
 the context of the next one, so what a word adds as a context and as a word is
@@ -124,12 +125,18 @@ def _discount(ones: int, twos: int) -> float:
     return min(max(ones / max(ones + 2 * twos, 1), 0.1), 0.95)
 
 
-def _with_word(rows: DataFrame, words: DataFrame, column: str, value: str) -> DataFrame:
-    """``rows`` with the ``value`` that ``words`` has for the word in ``column``."""
-    values = words.select(F.col("word").alias(column), value, "common")
-    met = rows.join(F.broadcast(values.where("common").drop("common")), column, "left")
-    rare = met.where(F.col(value).isNull()).drop(value).join(values.where("not common").drop("common"), column)
-    return met.where(F.col(value).isNotNull()).unionByName(rare)
+def _with_values(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Each pair with its context's ``opening`` and its word's ``chance``."""
+    contexts = words.select(F.col("word").alias("context"), "opening")
+    return pairs.join(contexts, "context").join(words.select("word", "chance"), "word")
+
+
+def _word_sums(pairs: DataFrame, ending: dict[str, Column], starting: dict[str, Column]) -> DataFrame:
+    """Per word, the sums of ``ending`` over the pairs that end with it and of ``starting`` over those that start with it."""
+    names = [*ending, *starting]
+    side = lambda word, sums: F.struct(F.col(word).alias("word"), *[sums.get(n, F.lit(0)).cast("long").alias(n) for n in names])
+    both = pairs.select(F.inline(F.array(side("word", ending), side("context", starting))))
+    return both.groupBy("word").agg(*[F.sum(n).alias(n) for n in names])
 
 
 def _common(tokens: int) -> Column:
@@ -172,9 +179,8 @@ class WordModel:
 
     def _pair_gains(self, pairs: DataFrame) -> DataFrame:
         """``key, gain``: how much likelier a pair is than its context and word alone make it."""
-        known = _with_word(_with_word(pairs, self.vocabulary, "context", "opening"), self.vocabulary, "word", "chance")
         gain = F.log10(1 + F.col("own") / (F.col("opening") * F.col("chance")))
-        return known.select(_pair_key("context", "word").alias("key"), gain.alias("gain"))
+        return _with_values(pairs, self.vocabulary).select(_pair_key("context", "word").alias("key"), gain.alias("gain"))
 
     def _places(self) -> float:
         return self.tokens + 0.5 * (self.words + 1)
@@ -248,12 +254,12 @@ def fit_word_model(docs: DataFrame, sweeps: int = 3, text: str = "text") -> Word
     followers = followers.repartition("context", "part").select("context", "part", F.explode("words").alias("word"))
     counted = followers.groupBy("context", "part", "word").agg(F.count("*").alias("count")).drop("part")
     pairs = stored(counted.sortWithinPartitions("context"), "pairs")
-    once = F.count_if(F.col("count") == 1)
-    before = pairs.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("sent"), once.alias("sent_once"), F.count_if(F.col("count") == 2).alias("twice"))
-    after = pairs.groupBy(F.col("context").alias("word")).agg(F.count("*").alias("tables"), once.alias("once"))
+    one, once = F.lit(1), F.col("count") == 1
+    ending = {"count": F.col("count"), "sent": one, "sent_once": once, "twice": F.col("count") == 2}
+    sums = _word_sums(pairs, ending, {"tables": one, "once": once})
 
     with ExitStack() as passing:
-        vocabulary = passing.enter_context(stored_for_now(before.join(after, "word"), "words"))
+        vocabulary = passing.enter_context(stored_for_now(sums, "words"))
         few = [F.count_if(F.col("sent") == n) for n in (1, 2)]
         words, tokens, *shared = vocabulary.agg(F.count("*"), F.sum("count"), F.sum("once"), F.sum("twice"), *few).first()
         discount, parent_discount, tokens = _discount(*(n or 0 for n in shared[:2])), _discount(*shared[2:]), tokens or 0
@@ -278,13 +284,12 @@ def fit_word_model(docs: DataFrame, sweeps: int = 3, text: str = "text") -> Word
         unknown = 0.0
         for sweep in range(1, sweeps + 1):
             keep = 1.0 / max(sweeps - 1, 1) if sweep > 1 or sweeps == 1 else 0.0
-            placed = _with_word(_with_word(state, vocabulary, "context", "opening"), vocabulary, "word", "chance")
+            placed = _with_values(state, vocabulary)
             drawn = placed.select("context", "word", "count", "mean", _seats(sweep, discount, "count", F.col("opening") * F.col("chance")).alias("tables"))
             drawn = drawn.withColumn("mean", F.col("mean") + keep * F.col("tables"))
             seats = stored(drawn, "seats") if sweep == sweeps else passing.enter_context(stored_for_now(drawn, f"seats-{sweep}"))
-            sent = seats.groupBy("word").agg(F.sum("tables").alias("sent"))
-            tables = seats.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
-            seated = vocabulary.drop("chance", "opening").join(sent, "word", "left").join(tables, "word", "left")
+            sums = _word_sums(seats, {"sent": F.col("tables")}, {"tables": F.col("tables")})
+            seated = vocabulary.drop("chance", "opening").join(sums, "word", "left")
             for column, alone in (("sent", "sent_once"), ("tables", "once")):
                 seated = seated.withColumn(column, F.coalesce(column, F.lit(0)) + F.col(alone))
             vocabulary, new, taken = parent(seated, sweep, taken, keep)

@@ -298,6 +298,15 @@ def test_word_model_looks_up_rare_and_common_words_alike(spark):
     assert all(scores[i]["score"] > scores[i]["base_score"] for i in range(40))
 
 
+def test_word_model_joins_words_without_gathering_them_on_the_driver(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    model = fit_word_model(session.createDataFrame([(i, "often seen words") for i in range(20)], "doc_id long, text string"), sweeps=1)
+    gains = model._pair_gains(model.pairs)
+    assert "Broadcast" not in gains._jdf.queryExecution().executedPlan().toString()
+    assert gains.count() == 4
+
+
 def test_tables_for_now_are_removed_with_all_that_was_shuffled(spark):
     root = Path(urlparse(spark.sparkContext.getCheckpointDir()).path, "corpus")
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
