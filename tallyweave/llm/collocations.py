@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from zlib import crc32
 
 import numpy as np
@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm.near_dedup import BASE, mixed
 from tallyweave.llm.text import stored, text_of
-from tallyweave.llm.workers import ship_package
+from tallyweave.llm.workers import bound_batches, ship_package
 
 LONGEST = 4
 TABLE_BITS, PAGE_BITS = 25, 16
 # Bytes of text whose words are sorted together.
 BLOCK_BYTES = 2_000_000
-# Phrases whose counts a task adds up before it sends them on.
-HELD_PHRASES = 500_000
+# Bytes of counted phrases that a task adds up before it sends them on.
+HELD_BYTES = 64_000_000
+# Bytes of text for one task.  Each task sends every frequent phrase that it meets, so small tasks would repeat most of them.
+TASK_BYTES = 256_000_000
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 WORD, BLANK, END = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -92,9 +94,23 @@ class Suffixes:
         before = self.seed if hashes is None else hashes
         return mixed((before + self.words[pointers + depth]) * BASE)
 
-    def phrase(self, pointer: int, depth: int) -> bytes:
-        text = self.data[self.starts[pointer] : self.ends[pointer + depth]]
-        return b" ".join(text.split()) if depth else text
+    @cached_property
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words, each with one blank behind it, and where each begins."""
+        chars = np.append(np.frombuffer(self.data, np.uint8), np.uint8(0x20))
+        kept = KINDS[chars] == WORD
+        chars[~kept] = 0x20
+        kept[self.ends] = True
+        return chars[kept], np.concatenate([[0], np.cumsum(self.ends - self.starts + 1)])
+
+    def phrases(self, pointers: np.ndarray, depth: int) -> pa.Array:
+        """The phrases that reach to word ``depth`` from each pointer."""
+        chars, begins = self.spaced
+        first = begins[pointers]
+        lengths = begins[pointers + depth + 1] - 1 - first
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        text = chars[np.repeat(first - offsets[:-1], lengths) + np.arange(offsets[-1])]
+        return pa.Array.from_buffers(pa.large_string(), len(pointers), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)])
 
 
 def _place(hashes: np.ndarray) -> np.ndarray:
@@ -155,20 +171,21 @@ def _merge_pages(least: int):
 def _count_phrases(often: Broadcast):
     """Counts a block's phrases of one word and more, and all its words under the empty phrase."""
 
-    def send(held: dict[str, dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
-        for language, counts in held.items():
-            columns = pa.array([language] * len(counts), pa.string()), pa.array(counts, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())
-            yield pa.RecordBatch.from_arrays(list(columns), names=["lang", "phrase", "n"])
-        held.clear()
+    def added_up(held: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+    def send(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+        phrases = counts.column("phrase").cast(pa.string())
+        yield from counts.set_column(1, "phrase", phrases).to_batches(2**16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         promising = np.unpackbits(np.frombuffer(often.value, np.uint8)).view(bool)
-        held: dict[str, dict[bytes, int]] = {}
+        held: list[pa.Table] = []
         for block in _blocks(batches):
             suffixes, hashes = Suffixes(*block), None
-            counts = held.setdefault(block[0], {})
             pointers, partition = np.arange(len(suffixes.words)), np.uint64(0)
-            counts[b""] = counts.get(b"", 0) + len(pointers)
+            found = [(pa.array([""], pa.large_string()), np.array([len(pointers)]))]
             ranks = np.unique(suffixes.words, return_inverse=True)[1].astype(np.uint64)
             shorter = np.ones(len(pointers) + 1, bool)
             for depth in range(LONGEST):
@@ -181,30 +198,32 @@ def _count_phrases(often: Broadcast):
                 pointers, hashes, keys = pointers[order], hashes[order], keys[order]
                 new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
                 firsts = np.flatnonzero(new)
-                for pointer, size in zip(pointers[firsts].tolist(), np.diff(np.append(firsts, len(keys))).tolist()):
-                    phrase = suffixes.phrase(pointer, depth)
-                    counts[phrase] = counts.get(phrase, 0) + size
+                found.append((suffixes.phrases(pointers[firsts], depth), np.diff(np.append(firsts, len(keys)))))
                 shorter = np.zeros_like(shorter)
                 shorter[pointers] = True
                 further = suffixes.left[pointers] > depth + 1
                 pointers, hashes = pointers[further], hashes[further]
                 partition = np.cumsum(new)[further].astype(np.uint64)
-            if sum(map(len, held.values())) > HELD_PHRASES:
-                yield from send(held)
-        yield from send(held)
+            held += [pa.table({"lang": pa.repeat(block[0], len(sizes)), "phrase": phrases, "n": sizes}) for phrases, sizes in found]
+            if sum(table.nbytes for table in held) > HELD_BYTES:
+                held = [added_up(held)]
+                # Where adding up makes little room, it would soon be due again.
+                if held[0].nbytes > HELD_BYTES // 2:
+                    yield from send(held.pop())
+        if held:
+            yield from send(added_up(held))
 
     return count
 
 
-def phrase_counts(docs: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``lang, phrase, n`` of every phrase of one to four words met ``least`` times or more.
-
-    The empty phrase holds the number of all words of its language.  ``least`` is
-    255 at most.
-    """
+def _counts_by_task(docs: DataFrame, least: int, text: str, lang: str) -> DataFrame:
+    """``lang, phrase, n`` of all phrases that can be frequent, as each task has counted them."""
     spark = docs.sparkSession
     ship_package(spark.sparkContext)
+    bound_batches(spark)
     texts = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), text_of(docs[text]).alias("text"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(max(spark.sparkContext.defaultParallelism, -(-text_bytes // TASK_BYTES)))
     bits, often = np.zeros(2 ** (TABLE_BITS - 3), np.uint8), None
     size = 2 ** (PAGE_BITS - 3)
     # Short phrases first: they leave few of the long ones to count, so the table does not fill up.
@@ -213,7 +232,16 @@ def phrase_counts(docs: DataFrame, least: int = 30, text: str = "text", lang: st
         for row in hits.repartition("page").mapInArrow(_merge_pages(least), "page long, often binary").collect():
             bits[row["page"] * size : (row["page"] + 1) * size] |= np.frombuffer(row["often"], np.uint8)
         often = spark.sparkContext.broadcast(bits.tobytes())
-    counted = texts.mapInArrow(_count_phrases(often), "lang string, phrase string, n long")
+    return texts.mapInArrow(_count_phrases(often), "lang string, phrase string, n long")
+
+
+def phrase_counts(docs: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``lang, phrase, n`` of every phrase of one to four words met ``least`` times or more.
+
+    The empty phrase holds the number of all words of its language.  ``least`` is
+    255 at most.
+    """
+    counted = _counts_by_task(docs, least, text, lang)
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 

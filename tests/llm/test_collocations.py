@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -67,6 +68,33 @@ def test_blocks_end_between_pieces(monkeypatch):
     assert all(module.PIECE_END.match(data[-1:]) for data in blocks[:-1])
 
 
+def test_small_parts_of_a_table_are_counted_together(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([(i, "to and fro", "en", "", 0) for i in range(40 * tasks)], SCHEMA).repartition(5 * tasks)
+    sent = module._counts_by_task(docs, 30, "text", "lang").groupBy("phrase").agg({"*": "count", "n": "sum"}).collect()
+    assert len(sent) == 7 and all(times <= tasks for _, times, _ in sent)
+    assert {phrase: n for phrase, _, n in sent}["to and fro"] == 40 * tasks
+
+
+def test_counts_sent_early_add_up(monkeypatch):
+    texts = [t for t, _ in corpus() if t] * 2
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    often = SimpleNamespace(value=b"\xff" * 2 ** (module.TABLE_BITS - 3))
+
+    def counted():
+        sums, rows = Counter(), 0
+        for part in module._count_phrases(often)(iter([batch, batch])):
+            rows += part.num_rows
+            for row in part.to_pylist():
+                sums[row["phrase"]] += row["n"]
+        return sums, rows
+
+    whole, fewest = counted()
+    monkeypatch.setattr(module, "HELD_BYTES", 1000)
+    early, rows = counted()
+    assert early == whole and len(whole) == fewest < rows
+
+
 def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(1, None, None, "", 0), (2, "one", "en", "", 0)], SCHEMA)).collect() == []
